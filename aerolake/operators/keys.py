@@ -5,25 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerolake.session import checkpoint_root
+
 
 def dense_id(df: DataFrame, order_by: list[Column], name: str = "id",
              num_partitions: int | None = None) -> DataFrame:
     """Number rows 1..N in ``order_by`` order; fully equal rows get consecutive ids.
 
     A global ``row_number`` would pull every row into one task. Instead rows are
-    range-partitioned on the full order (hot leading keys are split because the
-    later keys differ), sorted inside each partition, and numbered by their
-    position plus the count of all earlier partitions. The per-partition counts
-    are one small row per partition, so only they are broadcast. Both branches
-    read the same range exchange, so they see the same partition bounds.
+    range-partitioned on the full order (a hot leading key is split because the
+    later keys differ), sorted inside each partition and tagged with their
+    partition and position. That tagged frame is checkpointed to the shared
+    checkpoint folder, so the per-partition counts and the rows come from the
+    same materialized partitions (range bounds come from sampling and could
+    differ between two evaluations) and lineage is cut. The counts are one
+    small row per partition; only they are broadcast.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order_by)
-    numbered = (ranged.sortWithinPartitions(*order_by)
+    numbered = (df.repartitionByRange(n, *order_by)
+                .sortWithinPartitions(*order_by)
                 .withColumn("_part", F.spark_partition_id())
-                .withColumn("_pos", F.monotonically_increasing_id()))
-    counts = ranged.groupBy(F.spark_partition_id().alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+                .withColumn("_pos", F.monotonically_increasing_id())
+                .checkpoint(eager=True))
+    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))

@@ -162,3 +162,154 @@ def catalog_table_listing(spark: SparkSession, source_dir: str,
     """Publish into ``database``, then list its tables with counts read by name."""
     gold_catalog_publish(spark, source_dir, database)
     return catalog.table_counts(spark, database)
+
+
+# ---- reference SQL (DuckDB dialect) over the raw tables, used to test the jobs ----------
+
+def _nan_free(name: str, type_name: str) -> str:
+    return f"CASE WHEN isnan({name}) THEN NULL ELSE {name} END" if type_name == "double" else name
+
+
+def _gold_flights_cte() -> str:
+    from aerolake import schemas
+    fields = schemas.FLIGHT_LEGS.fields
+    clean = ", ".join(f"{_nan_free(f.name, f.dataType.typeName())} AS {f.name}" for f in fields)
+    lead = ["YEAR", "MONTH", "DAY", "AIRLINE", "FLIGHT_NUMBER", "ORIGIN_AIRPORT", "SCHEDULED_DEPARTURE"]
+    order = lead + [f.name for f in fields if f.name not in lead]
+    order_sql = ", ".join(f"{c} ASC NULLS LAST" for c in order)
+    zero = {c.upper() for c in schemas.ZERO_FILLED_FLIGHT_COLUMNS}
+    gold_cols = []
+    for f in fields:
+        n = f.name
+        if n == "CANCELLATION_REASON":
+            continue
+        if n in zero:
+            cast = "INTEGER" if n == "SCHEDULED_ARRIVAL" else "DOUBLE"
+            gold_cols.append(f"CAST(coalesce(b.{n}, 0) AS {cast}) AS {n.lower()}")
+        elif n in ("DIVERTED", "CANCELLED"):
+            gold_cols.append(f"(b.{n} = 1) AS {n.lower()}")
+        elif n == "AIRLINE":
+            gold_cols.append("b.AIRLINE AS carrier_code")
+        else:
+            gold_cols.append(f"b.{n} AS {n.lower()}")
+    return f"""
+bronze_flights AS (SELECT {clean} FROM flight_legs),
+numbered AS (SELECT row_number() OVER (ORDER BY {order_sql}) AS id, * FROM bronze_flights),
+gold_flights AS (
+  SELECT b.id,
+    CASE WHEN year(try_cast(printf('%04d-%02d-%02d', b.YEAR, b.MONTH, b.DAY) AS DATE)) = 2015
+         THEN CAST(dayofyear(try_cast(printf('%04d-%02d-%02d', b.YEAR, b.MONTH, b.DAY) AS DATE)) AS INTEGER)
+    END AS date_id,
+    {", ".join(gold_cols)}, c.AIRLINE AS carrier_name,
+    b.SCHEDULED_ARRIVAL > coalesce(b.ARRIVAL_TIME, 0) AS arrived_earlier
+  FROM numbered b LEFT JOIN carriers c ON b.AIRLINE = c.IATA_CODE)
+"""
+
+
+GOLD_FLIGHTS_CTE = _gold_flights_cte()
+
+GOLD_WEATHER_CTE = """
+parsed_replies AS (
+  SELECT *,
+    coalesce(status_code = 200 AND json_valid(body) AND try(json_type(body)) = 'OBJECT'
+             AND try(json_type(body, '$.daily')) = 'OBJECT', false) AS usable
+  FROM weather_replies),
+measured AS (
+  SELECT request_id, airport_code, date_key, fetched_at,
+    CAST(trunc(TRY_CAST(try(json_extract(body, '$.daily.temperature_2m_max[0]')) AS DOUBLE)) AS INTEGER) AS t,
+    CAST(trunc(TRY_CAST(try(json_extract(body, '$.daily.precipitation_sum[0]')) AS DOUBLE)) AS INTEGER) AS p,
+    CAST(trunc(TRY_CAST(try(json_extract(body, '$.daily.windspeed_10m_max[0]')) AS DOUBLE)) AS INTEGER) AS w,
+    CAST(trunc(TRY_CAST(try(json_extract(body, '$.daily.weathercode[0]')) AS DOUBLE)) AS INTEGER) AS code
+  FROM parsed_replies WHERE usable),
+latest AS (
+  SELECT *, row_number() OVER (PARTITION BY airport_code, date_key
+                               ORDER BY fetched_at DESC, request_id DESC) AS rn
+  FROM measured),
+bronze_weather AS (
+  SELECT request_id AS id, airport_code AS airportiata,
+    CASE WHEN year(try_strptime(CAST(date_key AS VARCHAR), '%Y%m%d')) = 2015
+         THEN CAST(dayofyear(try_strptime(CAST(date_key AS VARCHAR), '%Y%m%d')) AS INTEGER) END AS dateid,
+    t AS temperaturec, p AS precipitationmm, w AS windspeedkph,
+    CASE code WHEN 0 THEN 'Clear sky' WHEN 1 THEN 'Mainly clear'
+      WHEN 2 THEN 'Partly cloudy' WHEN 3 THEN 'Overcast' WHEN 45 THEN 'Fog'
+      WHEN 48 THEN 'Depositing rime fog' WHEN 51 THEN 'Light drizzle' WHEN 61 THEN 'Slight rain'
+      WHEN 63 THEN 'Moderate rain' WHEN 65 THEN 'Heavy rain' WHEN 80 THEN 'Rain showers'
+      WHEN 95 THEN 'Thunderstorm' ELSE 'Unknown' END AS weathercondition
+  FROM latest WHERE rn = 1),
+gold_weather AS (
+  SELECT id, airportiata AS airport_iata, dateid AS date_id, temperaturec AS temperature_c,
+    precipitationmm AS precipitation_mm, windspeedkph AS wind_speed_kph,
+    CASE WHEN weathercondition IS NULL OR weathercondition = 'Unknown' THEN 'N/A'
+         ELSE weathercondition END AS weather_condition
+  FROM bronze_weather)
+"""
+
+BRONZE_WEATHER_SQL = "WITH " + GOLD_WEATHER_CTE + " SELECT * FROM bronze_weather"
+GOLD_WEATHER_SQL = "WITH " + GOLD_WEATHER_CTE + " SELECT * FROM gold_weather"
+
+BRONZE_AIRPORTS_SQL = """
+SELECT IATA_CODE AS iata_code, AIRPORT AS airport, CITY AS city, STATE AS state,
+       COUNTRY AS country, LATITUDE AS latitude, LONGITUDE AS longitude FROM airports
+"""
+
+GOLD_AIRPORTS_SQL = """
+SELECT IATA_CODE AS iata_code, AIRPORT AS airport, CITY AS city, STATE AS state,
+       coalesce(CAST(CAST(LATITUDE AS FLOAT) AS VARCHAR), 'N/A') AS latitude,
+       coalesce(CAST(CAST(LONGITUDE AS FLOAT) AS VARCHAR), 'N/A') AS longitude FROM airports
+"""
+
+_CALENDAR_CTE = """
+cal AS (SELECT CAST(d AS DATE) AS d FROM range(DATE '2015-01-01', DATE '2016-01-01', INTERVAL 1 DAY) t(d))
+"""
+
+BRONZE_CALENDAR_SQL = "WITH " + _CALENDAR_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY d) AS INTEGER) AS id,
+       CAST(strftime(d, '%Y%m%d') AS INTEGER) AS calenderdate, CAST(isodow(d) AS INTEGER) AS dayofweek,
+       CAST(day(d) AS INTEGER) AS dayofmonth, CAST(month(d) AS INTEGER) AS monthnumber,
+       monthname(d) AS monthname, CAST(quarter(d) AS INTEGER) AS quarter,
+       CAST(year(d) AS INTEGER) AS year, isodow(d) >= 6 AS isweekend
+FROM cal
+"""
+
+GOLD_DATES_SQL = "WITH " + _CALENDAR_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY d) AS INTEGER) AS id,
+       CAST(strftime(d, '%Y%m%d') AS INTEGER) AS calender_date, CAST(isodow(d) AS INTEGER) AS day_of_week,
+       CAST(day(d) AS INTEGER) AS day_of_month, CAST(month(d) AS INTEGER) AS month_number,
+       monthname(d) AS month_name, CAST(quarter(d) AS INTEGER) AS quarter, isodow(d) >= 6 AS is_weekend
+FROM cal
+"""
+
+GOLD_PASSENGERS_SQL = """
+SELECT id, concat_ws(' ', firstname, lastname) AS full_name, gender, age, nationality,
+       loyalitystatus AS loyality_status, hascomplaints AS has_complaints FROM passengers
+"""
+
+GOLD_PAYMENTS_SQL = """
+SELECT id, paymentmethod AS payment_method, currency, paymentstatus AS payment_status FROM payments
+"""
+
+GOLD_TICKETS_SQL = """
+SELECT id, bookingclass AS booking_class,
+       CASE WHEN regexp_full_match(trim(seatnumber), '[+-]?[0-9]+') THEN TRY_CAST(trim(seatnumber) AS INTEGER) END AS seat_number,
+       faretype AS fare_type,
+       CASE WHEN regexp_full_match(trim(baggageallowance), '[+-]?[0-9]+') THEN TRY_CAST(trim(baggageallowance) AS INTEGER) END AS baggage_allowance
+FROM tickets
+"""
+
+GOLD_BOOKINGS_SQL = """
+SELECT id, passengerid AS passenger_id, flightid AS flight_id, ticketid AS ticket_id,
+       paymentid AS payment_id, bookingdateid AS booking_date_id, departuredateid AS departure_date_id,
+       basefareamount AS base_fare_amount, netsalesamount AS net_sales_amount,
+       numberofbags AS number_of_bags, totalweightkg AS total_weight_kg FROM bookings
+"""
+
+GOLD_CATALOG_PUBLISH_SQL = "WITH " + GOLD_WEATHER_CTE + """
+SELECT 'dim_airport' AS table_name, (SELECT count(*) FROM airports) AS row_count
+UNION ALL SELECT 'dim_flight', (SELECT count(*) FROM flight_legs)
+UNION ALL SELECT 'dim_date', 365
+UNION ALL SELECT 'dim_passenger', (SELECT count(*) FROM passengers)
+UNION ALL SELECT 'dim_payment', (SELECT count(*) FROM payments)
+UNION ALL SELECT 'dim_ticket', (SELECT count(*) FROM tickets)
+UNION ALL SELECT 'dim_weather', (SELECT count(*) FROM gold_weather)
+UNION ALL SELECT 'fact_booking', (SELECT count(*) FROM bookings)
+"""

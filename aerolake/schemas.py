@@ -9,8 +9,20 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 
-def _struct(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+_PRIMITIVES = {
+    "int": T.IntegerType(), "bigint": T.LongType(), "double": T.DoubleType(),
+    "string": T.StringType(), "boolean": T.BooleanType(), "binary": T.BinaryType(),
+    "timestamp": T.TimestampType(), "timestamp_ntz": T.TimestampNTZType(), "date": T.DateType(),
+}
+
+
+def _struct(columns: str) -> T.StructType:
+    """A flat schema from "name type, name type, ..." (primitive types only, all nullable)."""
+    fields = []
+    for part in columns.split(","):
+        name, type_name = part.split()
+        fields.append(T.StructField(name, _PRIMITIVES[type_name], True))
+    return T.StructType(fields)
 
 
 # The flights file: 31 columns with upper-case headers, as delivered.
@@ -89,13 +101,20 @@ FLAT_EVENT = _struct(
     "destination_airport_code string, scheduled_departure string, flight_status string")
 
 # Nested booking event (topic bookings).
-NESTED_EVENT = _struct(
-    "event_time string, ticket_id string, "
-    "flight_info struct<flight_id: string, origin: string, dest: string, airline: string>, "
-    "passenger struct<id: string, name: string, gender: string>, price int, weather string")
+NESTED_EVENT = T.StructType([
+    T.StructField("event_time", T.StringType()),
+    T.StructField("ticket_id", T.StringType()),
+    T.StructField("flight_info", _struct("flight_id string, origin string, dest string, airline string")),
+    T.StructField("passenger", _struct("id string, name string, gender string")),
+    T.StructField("price", T.IntegerType()),
+    T.StructField("weather", T.StringType()),
+])
 
 # Weather reply body: only element 0 of each daily array is used.
-WEATHER_BODY = _struct(
-    "daily struct<time: array<string>, temperature_2m_max: array<double>, "
-    "precipitation_sum: array<double>, windspeed_10m_max: array<double>, "
-    "weathercode: array<double>>")
+WEATHER_BODY = T.StructType([T.StructField("daily", T.StructType([
+    T.StructField("time", T.ArrayType(T.StringType())),
+    T.StructField("temperature_2m_max", T.ArrayType(T.DoubleType())),
+    T.StructField("precipitation_sum", T.ArrayType(T.DoubleType())),
+    T.StructField("windspeed_10m_max", T.ArrayType(T.DoubleType())),
+    T.StructField("weathercode", T.ArrayType(T.DoubleType())),
+]))])
