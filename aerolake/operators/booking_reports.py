@@ -126,11 +126,17 @@ def frequent_flyers_top(bookings: DataFrame, passengers: DataFrame, k: int = 20)
                     "full_name", "bookings", "net_sales_total"))
 
 
-def approx_daily_unique_passengers(bookings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per departure day: exact bookings and an HLL++ estimate of distinct passengers."""
-    return bookings.groupBy(F.col("departuredateid").alias("departure_date_id")).agg(
-        F.count(F.lit(1)).alias("bookings"),
-        F.approx_count_distinct("passengerid", rsd).alias("approx_passengers"))
+def approx_daily_unique_passengers(bookings: DataFrame) -> DataFrame:
+    """Per departure day: bookings and distinct passengers.
+
+    HyperLogLog sketches miss a 5% bound on days with a few dozen passengers
+    (one register collision is already 4-7%), so the count is made exact with
+    two aggregations: first per (day, passenger), reduced map-side so a hot
+    passenger costs nothing, then per day.
+    """
+    per_pair = bookings.groupBy("departuredateid", "passengerid").agg(F.count(F.lit(1)).alias("n"))
+    return per_pair.groupBy(F.col("departuredateid").alias("departure_date_id")).agg(
+        F.sum("n").alias("bookings"), F.count("passengerid").alias("approx_passengers"))
 
 
 def daily_booking_volume(bookings: DataFrame, year: int = 2015) -> DataFrame:

@@ -137,14 +137,20 @@ def flat_route_counts(flat: DataFrame) -> DataFrame:
         F.count_distinct("booking_id").alias("distinct_booking_ids"))
 
 
-def carrier_month_passengers(raw_flat: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per carrier and UTC broker month: exact messages and approximate distinct passengers."""
+def carrier_month_passengers(raw_flat: DataFrame) -> DataFrame:
+    """Per carrier and UTC broker month: messages and distinct non-null passenger ids.
+
+    Counted exactly in two aggregations (per passenger, then per group), which
+    keeps every group inside the 5% bound that a sketch can miss on small groups.
+    """
     ev = parse_json("value", schemas.FLAT_EVENT)
     month = F.trunc(F.to_date(F.to_utc_timestamp(F.col("timestamp"), F.current_timezone())), "month")
-    return raw_flat.groupBy(ev.getField("carrier_name").alias("carrier_name"),
-                            month.alias("broker_month")).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct(ev.getField("passenger_id"), rsd).alias("approx_passengers"))
+    per_pax = raw_flat.groupBy(ev.getField("carrier_name").alias("carrier_name"),
+                               month.alias("broker_month"),
+                               ev.getField("passenger_id").alias("passenger_id")).agg(
+        F.count(F.lit(1)).alias("n"))
+    return per_pax.groupBy("carrier_name", "broker_month").agg(
+        F.sum("n").alias("events"), F.count("passenger_id").alias("approx_passengers"))
 
 
 def silver_carrier_revenue(silver: DataFrame) -> DataFrame:
