@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,20 +17,21 @@ def dense_id(df: DataFrame, order_by: list[Column], name: str = "id",
     A global ``row_number`` would pull every row into one task. Instead rows are
     range-partitioned on the full order (a hot leading key is split because the
     later keys differ), sorted inside each partition and tagged with their
-    partition and position. That tagged frame is checkpointed to the shared
-    checkpoint folder, so the per-partition counts and the rows come from the
-    same materialized partitions (range bounds come from sampling and could
-    differ between two evaluations) and lineage is cut. The counts are one
-    small row per partition; only they are broadcast.
+    partition and position. That tagged frame is written once as Parquet to the
+    shared checkpoint folder and read back, so the per-partition counts and the
+    rows come from the same materialized partitions (range bounds come from
+    sampling and could differ between two evaluations) and lineage is cut. The
+    counts are one small row per partition; only they are broadcast.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
+    staging = f"{checkpoint_root(spark)}/aerolake-dense-id/{uuid.uuid4().hex}"
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    numbered = (df.repartitionByRange(n, *order_by)
-                .sortWithinPartitions(*order_by)
-                .withColumn("_part", F.spark_partition_id())
-                .withColumn("_pos", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+    (df.repartitionByRange(n, *order_by)
+     .sortWithinPartitions(*order_by)
+     .withColumn("_part", F.spark_partition_id())
+     .withColumn("_pos", F.monotonically_increasing_id())
+     .write.parquet(staging))
+    numbered = spark.read.parquet(staging)
     counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
