@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from aerolake.llm.byte_bpe import Vocabulary, decode_ids, encode_texts
+from aerolake.llm.language import identify_languages
+from aerolake.llm.mixing import mix_sources
 from aerolake.llm.near_duplicates import near_duplicate_groups
+from aerolake.llm.passages import remove_repeated_passages
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -14,3 +19,35 @@ def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate group of every document, and whether it is the one its group keeps."""
     return near_duplicate_groups(_table(spark, source_dir, "documents"))
+
+
+def byte_bpe_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the bytes they decode to."""
+    vocabulary = Vocabulary("byte_bpe_multi_50k.tiktoken")
+    encoded = encode_texts(_table(spark, source_dir, "documents"), vocabulary)
+    numbers = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decode_ids(encoded, vocabulary).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(numbers.cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter of them is never learned from."""
+    docs = _table(spark, source_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    found = identify_languages(docs.select("doc_id", "text"), docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "words_by_language")
+
+
+def repeated_passage_removal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document once passages of 20 words that occur earlier are gone."""
+    kept = remove_repeated_passages(_table(spark, source_dir, "documents").select("doc_id", "text"))
+    words = F.regexp_replace(F.coalesce("text", F.lit("")), "[ \\x09-\\x0D]+", " ")
+    return kept.select("doc_id", "n_words", "n_removed",
+                       F.sha2(F.trim(words).cast("binary"), 256).alias("kept_sha256"))
+
+
+def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The documents repeated and shuffled so that small sources weigh more than their size."""
+    return mix_sources(_table(spark, source_dir, "documents"))
