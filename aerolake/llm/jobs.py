@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from aerolake.llm.byte_bpe import Vocabulary, decode_ids, encode_texts
 from aerolake.llm.language import identify_languages
+from aerolake.llm.licences import scan_licences
 from aerolake.llm.mixing import mix_sources
 from aerolake.llm.near_duplicates import near_duplicate_groups
 from aerolake.llm.passages import remove_repeated_passages
+from aerolake.llm.quality import score_quality
+from aerolake.llm.top_k import exact_top_k
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -51,3 +54,25 @@ def repeated_passage_removal(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
     """The documents repeated and shuffled so that small sources weigh more than their size."""
     return mix_sources(_table(spark, source_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality score of every document; a fifth of the labels is never learned from."""
+    labels = _table(spark, source_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scored = score_quality(_table(spark, source_dir, "documents"), labels.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licence notices and texts found in every document, with the closest one first named."""
+    found = scan_licences(_table(spark, source_dir, "documents"))
+    best = F.array_max(F.transform("licences", lambda x: F.struct(x.score, x.licence)))
+    return found.select("doc_id", best.licence.alias("licence"), best.score.alias("score"), "licences")
+
+
+def exact_vector_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others, by integer inner product."""
+    found = exact_top_k(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")

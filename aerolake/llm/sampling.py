@@ -15,13 +15,15 @@ def labelled_sample(rows: DataFrame, label_col: str, id_col: str, per_label: int
 
     Rows are drawn by a hash of their id, so a rerun draws the same ones. One pass
     counts the labels and one reads the drawn rows; nothing is sorted or shuffled.
-    Rows with a null label are left out. The sample is sorted by that hash, ``draw``.
+    Rows with a null label are left out. The sample is sorted by that hash, ``draw``,
+    and ``weight`` tells how many labelled rows a drawn one stands for.
     """
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(1 << 32)) / float(1 << 32)
     rows = rows.where(F.col(label_col).isNotNull()).withColumn("draw", draw)
     counts = {r[0]: r[1] for r in rows.groupBy(label_col).count().collect()}
     if not counts:
-        return rows.limit(0).toArrow()
+        return rows.withColumn("weight", F.lit(1.0)).limit(0).toArrow()
+    weight = F.coalesce(*[F.when(F.col(label_col) == label, max(1.0, n / per_label)) for label, n in counts.items()])
     chosen = functools.reduce(operator.or_, [
         (F.col(label_col) == label) & (F.col("draw") < per_label / n) for label, n in counts.items()])
-    return rows.where(chosen).limit(int(1.2 * per_label * len(counts)) + 1).toArrow().sort_by("draw")
+    return rows.where(chosen).withColumn("weight", weight).limit(int(1.2 * per_label * len(counts)) + 1).toArrow().sort_by("draw")
