@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 __all__ = [
     "WEATHER_CODES", "nan_to_null", "zero_fill", "flag_to_boolean", "arrived_earlier",
@@ -44,6 +45,23 @@ def nan_to_null(c: Column | str) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def json_object(text: Column | str, schema) -> Column:
+    """The one JSON object that ``text`` consists of, parsed against ``schema``; else null.
+
+    Read as the only element of an array, so that text after the object or a
+    second object makes the whole unreadable.
+    """
+    text = _col(text)
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema),
+                         {"allowSingleQuotes": "false"})
+    return F.when(F.json_object_keys(text).isNotNull() & (F.size(listed) == 1), F.get(listed, 0))
+
+
+def is_json_object(text: Column | str) -> Column:
+    """Whether ``text`` is exactly one JSON object."""
+    return json_object(text, T.StructType([])).isNotNull()
+
+
 def zero_fill(c: Column | str) -> Column:
     """Null or NaN becomes 0."""
     c = _col(c)

@@ -127,16 +127,14 @@ def frequent_flyers_top(bookings: DataFrame, passengers: DataFrame, k: int = 20)
 
 
 def approx_daily_unique_passengers(bookings: DataFrame) -> DataFrame:
-    """Per departure day: bookings and distinct passengers.
+    """Per departure day: bookings and approximately how many passengers.
 
-    HyperLogLog sketches miss a 5% bound on days with a few dozen passengers
-    (one register collision is already 4-7%), so the count is made exact with
-    two aggregations: first per (day, passenger), reduced map-side so a hot
-    passenger costs nothing, then per day.
+    One HyperLogLog sketch per day and task is shuffled, however many passengers
+    there are. With 2**14 registers its standard error is below 1%.
     """
-    per_pair = bookings.groupBy("departuredateid", "passengerid").agg(F.count(F.lit(1)).alias("n"))
-    return per_pair.groupBy(F.col("departuredateid").alias("departure_date_id")).agg(
-        F.sum("n").alias("bookings"), F.count("passengerid").alias("approx_passengers"))
+    passengers = F.hll_sketch_estimate(F.hll_sketch_agg("passengerid", F.lit(14)))
+    return bookings.groupBy(F.col("departuredateid").alias("departure_date_id")).agg(
+        F.count(F.lit(1)).alias("bookings"), F.coalesce(passengers, F.lit(0)).alias("approx_passengers"))
 
 
 def daily_booking_volume(bookings: DataFrame, year: int = 2015) -> DataFrame:
@@ -154,22 +152,15 @@ def booking_flight_enrichment(gold_bookings: DataFrame, gold_flights: DataFrame,
                               gold_payments: DataFrame, gold_dates: DataFrame) -> DataFrame:
     """Each gold booking with its flight, passenger, ticket, payment and departure date.
 
-    All joins are left joins on the dimension key; a dimension key that repeats
-    would multiply bookings, so each dimension is first reduced to one row per
-    key (the smallest values), keeping every booking exactly once.
+    Dimension ids are unique, so the left joins keep every booking exactly once.
+    Nothing stands between the joins and their shuffles, which lets adaptive
+    execution split the key of a passenger with very many bookings.
     """
-    def one_per_key(df: DataFrame, cols: list[str]) -> DataFrame:
-        return df.groupBy("id").agg(F.min(F.struct(*cols)).alias("v")).select(
-            "id", *[F.col(f"v.{c}").alias(c) for c in cols])
-
-    flights = one_per_key(gold_flights, ["origin_airport", "destination_airport", "carrier_code",
-                                         "scheduled_departure"]).withColumnRenamed("id", "flight_id")
-    pax = one_per_key(gold_passengers, ["full_name", "loyality_status"]).withColumnRenamed(
-        "id", "passenger_id")
-    tix = one_per_key(gold_tickets, ["fare_type", "booking_class"]).withColumnRenamed(
-        "id", "ticket_id")
-    pay = one_per_key(gold_payments, ["payment_method", "currency"]).withColumnRenamed(
-        "id", "payment_id")
+    flights = gold_flights.select(F.col("id").alias("flight_id"), "origin_airport", "destination_airport",
+                                  "carrier_code", "scheduled_departure")
+    pax = gold_passengers.select(F.col("id").alias("passenger_id"), "full_name", "loyality_status")
+    tix = gold_tickets.select(F.col("id").alias("ticket_id"), "fare_type", "booking_class")
+    pay = gold_payments.select(F.col("id").alias("payment_id"), "payment_method", "currency")
     dates = gold_dates.select(F.col("id").alias("departure_date_id"),
                               F.col("calender_date").alias("departure_date"))
     b = gold_bookings.select(F.col("id").alias("booking_id"), "passenger_id", "flight_id",

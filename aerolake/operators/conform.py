@@ -31,10 +31,20 @@ def flight_order(bronze: DataFrame) -> list:
     return [F.col(c).asc_nulls_last() for c in leading + rest]
 
 
-def conform_flight(bronze: DataFrame, year: int = 2015) -> DataFrame:
-    """Gold flights: dense id, day-of-year key, zero-filled measures, boolean flags."""
-    with_id = dense_id(bronze, flight_order(bronze), "id")
-    cols = {c: F.col(c) for c in with_id.columns}
+def number_flights(bronze: DataFrame) -> DataFrame:
+    """Add the dense flight id; a block is one day, carrier and hundred of flight numbers."""
+    blocks = {"year": F.col("year"), "month": F.col("month"), "day": F.col("day"),
+              "carrier": F.col("carrier_code"), "hundred": F.floor(F.col("flight_number") / 100)}
+    return dense_id(bronze, flight_order(bronze), blocks)
+
+
+def conform_flight(bronze: DataFrame, year: int = 2015, numbered: bool = True) -> DataFrame:
+    """Gold flights: dense id, day-of-year key, zero-filled measures, boolean flags.
+
+    Reports that need no id leave out ``numbered`` and so the sort behind it.
+    """
+    flights = number_flights(bronze) if numbered else bronze
+    cols = {c: F.col(c) for c in flights.columns}
     for c in schemas.ZERO_FILLED_FLIGHT_COLUMNS:
         zero = C.zero_fill(c)
         cols[c] = zero.cast("int") if c == "scheduled_arrival" else zero.cast("double")
@@ -43,7 +53,7 @@ def conform_flight(bronze: DataFrame, year: int = 2015) -> DataFrame:
     cols["aircraft_type"] = F.col("aircrafttype")
     cols["date_id"] = C.day_of_year_id(C.flight_date("year", "month", "day"), year)
     cols["arrived_earlier"] = C.arrived_earlier("scheduled_arrival", "arrival_time")
-    return with_id.select(*[cols[c].alias(c) for c in GOLD_FLIGHT_COLUMNS])
+    return flights.select(*[cols[c].alias(c) for c in GOLD_FLIGHT_COLUMNS if c in cols])
 
 
 def conform_airport(bronze: DataFrame) -> DataFrame:

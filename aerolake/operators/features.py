@@ -35,10 +35,13 @@ def join_weather(flights: DataFrame, gold_weather: DataFrame, flight_key: str =
 
 def delay_training_set(gold_flights: DataFrame, gold_weather: DataFrame,
                        keep_condition: bool = False) -> DataFrame:
-    """Completed flights with origin-day weather, clock parts and the delayed label."""
+    """Completed flights with origin-day weather, clock parts and the delayed label.
+
+    Flights that were not numbered give rows without a ``flight_id``.
+    """
     joined = join_weather(completed_flights(gold_flights), gold_weather)
     cols = [
-        F.col("id").alias("flight_id"), "day_of_week", "distance",
+        *([F.col("id").alias("flight_id")] if "id" in gold_flights.columns else []), "day_of_week", "distance",
         C.dep_hour("scheduled_departure").alias("dep_hour"),
         C.dep_minute("scheduled_departure").alias("dep_minute"),
         "carrier_name", "origin_airport", *MEASURES,
@@ -75,7 +78,7 @@ def scoring_rows(training: DataFrame) -> DataFrame:
 def null_drop_audit(training: DataFrame) -> DataFrame:
     """Rows before and after dropping scoring rows with a missing input, in one pass."""
     complete = F.lit(True)
-    for c in SCORING_REQUIRED:
+    for c in (c for c in SCORING_REQUIRED if c in training.columns):
         complete = complete & F.col(c).isNotNull()
     return training.agg(
         F.count(F.lit(1)).alias("rows_before"),

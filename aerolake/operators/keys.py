@@ -2,43 +2,30 @@
 
 from __future__ import annotations
 
-import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolake.session import checkpoint_root
 
-
-def dense_id(df: DataFrame, order_by: list[Column], name: str = "id",
-             num_partitions: int | None = None) -> DataFrame:
+def dense_id(df: DataFrame, order_by: list[Column], blocks: dict[str, Column], name: str = "id") -> DataFrame:
     """Number rows 1..N in ``order_by`` order; fully equal rows get consecutive ids.
 
     A global ``row_number`` would pull every row into one task. Instead rows are
-    range-partitioned on the full order (a hot leading key is split because the
-    later keys differ), sorted inside each partition and tagged with their
-    partition and position. That tagged frame is written once as Parquet to the
-    shared checkpoint folder and read back, so the per-partition counts and the
-    rows come from the same materialized partitions (range bounds come from
-    sampling and could differ between two evaluations) and lineage is cut. The
-    counts are one small row per partition; only they are broadcast.
+    numbered inside blocks and each block starts after the rows of all earlier ones.
+    ``blocks`` names the expressions that make up a block. They must follow the
+    order, nulls last, and have few values next to the rows, since the running count
+    over blocks is made in one task. Counting reads only the columns of the blocks.
     """
-    spark = df.sparkSession
-    staging = f"{checkpoint_root(spark)}/aerolake-dense-id/{uuid.uuid4().hex}"
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartitionByRange(n, *order_by)
-     .sortWithinPartitions(*order_by)
-     .withColumn("_part", F.spark_partition_id())
-     .withColumn("_pos", F.monotonically_increasing_id())
-     .write.parquet(staging))
-    numbered = spark.read.parquet(staging)
-    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_before"))
-    # Position inside the partition is the id's low 33 bits.
-    local = F.col("_pos") - F.shiftleft(F.col("_part").cast("long"), 33)
-    return (numbered.join(F.broadcast(offsets), "_part", "left")
-            .withColumn(name, F.coalesce(F.col("_before"), F.lit(0)) + local + F.lit(1))
-            .drop("_part", "_pos", "_before"))
+    named = df.withColumns({f"_{key}": value for key, value in blocks.items()})
+    keys = [f"_{key}" for key in blocks]
+    before = Window.orderBy(*[F.col(k).asc_nulls_last() for k in keys]).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = (named.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+               .select(*[F.col(k).alias(f"{k}_of") for k in keys],
+                       F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")))
+    within = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
+    same_block = reduce(and_, [F.col(k).eqNullSafe(F.col(f"{k}_of")) for k in keys])
+    return (named.withColumn("_within", within).join(offsets, same_block)
+            .select(*df.columns, (F.col("_before") + F.col("_within")).alias(name)))

@@ -16,7 +16,7 @@ def parse_weather_replies(replies: DataFrame) -> DataFrame:
     a ``daily`` object. Element 0 of each daily array is the day's value;
     measures are truncated toward zero.
     """
-    parsed = F.from_json(F.col("body"), schemas.WEATHER_BODY, {"mode": "PERMISSIVE"})
+    parsed = C.json_object("body", schemas.WEATHER_BODY)
     daily = parsed.getField("daily")
     usable = (F.col("status_code") == 200) & daily.isNotNull()
     usable = F.coalesce(usable, F.lit(False))

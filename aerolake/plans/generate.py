@@ -76,12 +76,10 @@ def booking_event_publish(spark: SparkSession, source_dir: str,
                           topic: str = "booking_fact", bootstrap_servers: str | None = None) -> DataFrame:
     """Publish every bookings row as one JSON message; offline the messages land in a folder."""
     wh = warehouse_for(spark, source_dir)
-    path = f"{wh.root}/outbox/{topic}"
     raw = Inputs(spark, source_dir)
     if bootstrap_servers:
         return broker.publish(raw.bookings, topic, bootstrap_servers=bootstrap_servers)
-    wh.write(broker.to_messages(raw.bookings, topic), "outbox", topic)
-    return spark.read.parquet(path)
+    return spark.read.parquet(wh.write(broker.to_messages(raw.bookings, topic), "outbox", topic))
 
 
 def bronze_full_refresh(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:

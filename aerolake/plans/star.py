@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +24,8 @@ def bronze_flight_rows(spark: SparkSession, source_dir: str, seed: int = 42) ->
     return B.bronze_flights(raw.flight_legs, raw.carriers, seed)
 
 
-def gold_flight_rows(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
-    return K.conform_flight(bronze_flight_rows(spark, source_dir, seed))
+def gold_flight_rows(spark: SparkSession, source_dir: str, seed: int = 42, numbered: bool = True) -> DataFrame:
+    return K.conform_flight(bronze_flight_rows(spark, source_dir, seed), numbered=numbered)
 
 
 def bronze_weather_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -144,10 +146,8 @@ def gold_catalog_publish(spark: SparkSession, source_dir: str, database: str = "
     Returns one row per published table with its row count.
     """
     wh = warehouse_for(spark, source_dir)
-    if build:
-        for job in DIM_JOBS.values():
-            job(spark, source_dir)
-    tables = {name: wh.read("gold", name) for name in GOLD_TABLES}
+    tables = {name: partial(DIM_JOBS[name], spark, source_dir) if build else partial(wh.read, "gold", name)
+              for name in GOLD_TABLES}
     catalog.publish(spark, tables, database, f"{wh.root}/catalog")
     return catalog.table_counts(spark, database, GOLD_TABLES).select("table_name", "row_count")
 

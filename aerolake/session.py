@@ -42,18 +42,6 @@ def warehouse_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/aerolake"
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
-
-    The cluster sets it; only a test session without one gets a local folder.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
-
-
 def source_tag(source_dir: str) -> str:
     """Short stable tag of an input folder, to keep outputs of different inputs apart."""
     return hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]

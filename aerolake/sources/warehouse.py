@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables stored as ``<root>/<layer>/<table>`` Parquet folders.
+    """Tables stored as versions in ``<root>/<layer>/<table>``, the newest complete one being current.
 
-    Every write replaces the table (a rerun never appends), and silver and gold
-    copies are written from one scan of their input.
+    Every write replaces the table by a new version folder and touches no earlier
+    one, so jobs that run together never take files away from each other and a reader
+    keeps the version that it began with. How long old versions stay is left to the
+    storage's retention rules.
     """
 
     spark: SparkSession
@@ -22,19 +26,28 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{layer}/{table}"
 
     def write(self, df: DataFrame, layer: str, table: str) -> str:
-        path = self.path(layer, table)
-        df.write.mode("overwrite").parquet(path)
+        """Write a new version and return its folder."""
+        path = f"{self.path(layer, table)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(path)
         return path
 
+    def current(self, layer: str, table: str) -> str:
+        """The newest version that was written to its end."""
+        jvm = self.spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.path(layer, table)}/*/_SUCCESS")
+        files = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+        if not files:
+            raise FileNotFoundError(f"{self.path(layer, table)} holds no complete version")
+        return max(file.getPath().getParent().toString() for file in files)
+
     def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, table))
+        return self.spark.read.parquet(self.current(layer, table))
 
     def write_silver_and_gold(self, df: DataFrame, table: str) -> DataFrame:
         """Write the cleaned rows once to silver, then copy those files to gold.
 
-        The input is scanned and transformed once; gold is written from the
+        The input is scanned and transformed once; gold is written from this run's
         silver files, so nothing is held in executor memory between the writes.
         """
-        self.write(df, "silver", table)
-        self.write(self.read("silver", table), "gold", table)
-        return self.read("gold", table)
+        silver = self.write(df, "silver", table)
+        return self.spark.read.parquet(self.write(self.spark.read.parquet(silver), "gold", table))

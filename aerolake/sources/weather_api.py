@@ -64,6 +64,7 @@ def fetch_replies(plan: DataFrame, url: str, transport: Transport, partitions: i
 
 def http_transport(url: str, params: dict, timeout_seconds: float) -> tuple[int, str | None]:
     """A plain HTTP GET with the standard library."""
+    import http.client
     import urllib.error
     import urllib.parse
     import urllib.request
@@ -73,5 +74,5 @@ def http_transport(url: str, params: dict, timeout_seconds: float) -> tuple[int,
             return reply.status, reply.read().decode("utf-8", "replace")
     except urllib.error.HTTPError as err:
         return err.code, None
-    except (urllib.error.URLError, TimeoutError):
+    except (OSError, http.client.HTTPException):  # also a connection that breaks off within the body
         return 0, None

@@ -21,15 +21,19 @@ def value_text(value: Column | str = "value") -> Column:
     return F.make_valid_utf8(v.cast("string"))
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object (``json_object_keys`` is null otherwise)."""
-    return F.json_object_keys(text).isNotNull()
+def parse_json(value: Column | str, schema) -> Column:
+    """Parse the value against ``schema``; anything but one JSON object gives null."""
+    return C.json_object(value_text(value), schema)
 
 
-def parse_json(value: Column | str, schema) -> Column:
-    """Parse the value against ``schema``; anything but a JSON object gives null."""
-    text = value_text(value)
-    return F.when(is_json_object(text), F.from_json(text, schema))
+def _text_fields(event: Column, value: Column | str, names: list[str]) -> dict[str, Column]:
+    """Text fields of a parsed event; a value that is no JSON text (such as a number) is null."""
+    whole = F.try_parse_json(value_text(value))
+
+    def checked(name: str) -> Column:
+        kind = F.schema_of_variant(F.try_variant_get(whole, f"$.{name}", "variant"))
+        return F.when(F.coalesce(kind, F.lit("STRING")) == "STRING", event.getField(name))
+    return {name: checked(name) for name in names}
 
 
 def decode_flat_bookings(raw: DataFrame) -> DataFrame:
@@ -39,7 +43,9 @@ def decode_flat_bookings(raw: DataFrame) -> DataFrame:
     gives a row of nulls. Codes keep their case and spaces.
     """
     ev = parse_json("value", schemas.FLAT_EVENT)
-    return raw.select(*[ev.getField(c).alias(c) for c in FLAT_COLUMNS],
+    texts = _text_fields(ev, "value", [f.name for f in schemas.FLAT_EVENT.fields
+                                       if f.dataType.typeName() == "string"])
+    return raw.select(*[texts.get(c, ev.getField(c)).alias(c) for c in FLAT_COLUMNS],
                       F.col("timestamp").alias("ingestion_timestamp"))
 
 
@@ -88,7 +94,7 @@ def quarantine_reason(value: Column | str = "value") -> Column:
     v = F.col(value) if isinstance(value, str) else value
     text = v.cast("string")
     return (F.when(v.isNull(), F.lit("null_value"))
-            .when(~F.is_valid_utf8(text) | ~is_json_object(text), F.lit("malformed_json")))
+            .when(~F.is_valid_utf8(text) | ~C.is_json_object(text), F.lit("malformed_json")))
 
 
 def quarantine(raw: DataFrame) -> DataFrame:
@@ -138,19 +144,18 @@ def flat_route_counts(flat: DataFrame) -> DataFrame:
 
 
 def carrier_month_passengers(raw_flat: DataFrame) -> DataFrame:
-    """Per carrier and UTC broker month: messages and distinct non-null passenger ids.
+    """Per carrier and UTC broker month: messages and about how many passenger ids.
 
-    Counted exactly in two aggregations (per passenger, then per group), which
-    keeps every group inside the 5% bound that a sketch can miss on small groups.
+    One HyperLogLog sketch of 2**14 registers per group and task is shuffled.
     """
     ev = parse_json("value", schemas.FLAT_EVENT)
     month = F.trunc(F.to_date(F.to_utc_timestamp(F.col("timestamp"), F.current_timezone())), "month")
-    per_pax = raw_flat.groupBy(ev.getField("carrier_name").alias("carrier_name"),
-                               month.alias("broker_month"),
-                               ev.getField("passenger_id").alias("passenger_id")).agg(
-        F.count(F.lit(1)).alias("n"))
-    return per_pax.groupBy("carrier_name", "broker_month").agg(
-        F.sum("n").alias("events"), F.count("passenger_id").alias("approx_passengers"))
+    passengers = F.hll_sketch_estimate(F.hll_sketch_agg("passenger_id", F.lit(14)))
+    return (raw_flat.select(ev.getField("carrier_name").alias("carrier_name"), month.alias("broker_month"),
+                            ev.getField("passenger_id").alias("passenger_id"))
+            .groupBy("carrier_name", "broker_month")
+            .agg(F.count(F.lit(1)).alias("events"),
+                 F.coalesce(passengers, F.lit(0)).alias("approx_passengers")))
 
 
 def silver_carrier_revenue(silver: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def test_calendar(spark):
 def test_dense_id_consecutive_for_copies(spark):
     rows = [(1, "b"), (1, "a"), (1, "a"), (None, "z"), (0, "q")] * 3
     df = spark.createDataFrame(rows, "k int, v string").repartition(4)
-    out = keys.dense_id(df, [F.col("k").asc_nulls_last(), F.col("v").asc_nulls_last()], "id", 3)
+    out = keys.dense_id(df, [F.col("k").asc_nulls_last(), F.col("v").asc_nulls_last()], {"k": F.col("k")})
     got = [(r["id"], r["k"], r["v"]) for r in out.orderBy("id").collect()]
     assert [g[0] for g in got] == list(range(1, 16))
     assert [(g[1], g[2]) for g in got] == sorted(

@@ -16,15 +16,16 @@ def _key(r):
 def test_csv_round_trip_keeps_text_and_nulls(spark, scratch_dir):
     # Made-up airport rows with commas, quotes, line breaks, non-ASCII text and nulls.
     rows = [("AAA", 'Quote "Field", Intl', "São Paulo", None, "US", 40.65236, -73.7781),
-            ("BBB", "Line\nBreak", "Zürich", "NY", None, None, 1e-7), ("AAA", "x", "y", "z", "w", 0.1, 0.2)]
+            ("BBB", "Line\nBreak", "Zürich", "NY", None, None, 1e-7), ("AAA", "x", "y", "z", "w", 0.1, 0.2),
+            (" edge ", "\ttab\t", "", None, " ", None, None)]
     schema = "iata_code string, airport string, city string, state string, country string, latitude double, longitude double"
     df = spark.createDataFrame(rows, schema)
     path = f"{scratch_dir}/csv"
     files.csv_sink(df, path, "overwrite")
-    back = files.csv_scan(spark, path, df.schema)
+    back = files.csv_scan(spark, path, df.schema, multiLine="true")
     assert sorted(back.collect(), key=_key) == sorted(df.collect(), key=_key)
     files.csv_sink(df, path, "append")
-    assert files.csv_scan(spark, path, df.schema).count() == 2 * len(rows)
+    assert files.csv_scan(spark, path, df.schema, multiLine="true").count() == 2 * len(rows)
 
 
 def test_airport_export_equals_input(spark, data_root):
@@ -61,10 +62,11 @@ def test_sliced_read_keeps_null_and_outlying_keys(spark):
 def test_publish_tries_every_table(spark, scratch_dir):
     good = spark.range(3)
     with pytest.raises(catalog.PublishError) as err:
-        catalog.publish(spark, {"t_bad": good.select(F.raise_error(F.lit("made-up failure")).alias("x")),
-                                "t_ok": good},
+        catalog.publish(spark, {"t_bad": lambda: good.select(F.raise_error(F.lit("made-up failure")).alias("x")),
+                                "t_gone": lambda: spark.read.parquet(f"{scratch_dir}/missing"),
+                                "t_ok": lambda: good},
                         "pubtest", f"{scratch_dir}/cat")
-    assert "t_bad" in str(err.value)
+    assert "t_bad" in str(err.value) and "t_gone" in str(err.value)
     assert spark.table("pubtest.t_ok").count() == 3
 
 

@@ -57,7 +57,7 @@ def test_models_beat_baselines_and_reload(spark, data_root, scratch_dir):
     with pytest.raises(DuplicateVersionError):
         DM.train_evaluate_register(split, registry, clock, DM.ForestParams(num_trees=2))
     loaded = registry.load(result["model_version"], DM.MODEL_NAMES)
-    scored = DM.score(loaded, test).join(test, "flight_id")
+    scored = DM.score(loaded, test)
     stats = scored.agg(F.min("prediction_delay_probability").alias("lo"),
                        F.max("prediction_delay_probability").alias("hi"),
                        F.avg("prediction_delay_probability").alias("p"),
