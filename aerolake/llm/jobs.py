@@ -10,8 +10,11 @@ from aerolake.llm.language import identify_languages
 from aerolake.llm.licences import scan_licences
 from aerolake.llm.mixing import mix_sources
 from aerolake.llm.near_duplicates import near_duplicate_groups
+from aerolake.llm.neighbours import search_neighbours
 from aerolake.llm.passages import remove_repeated_passages
 from aerolake.llm.quality import score_quality
+from aerolake.llm.scratch import Scratch
+from aerolake.llm.token_files import read_token_files, write_token_files
 from aerolake.llm.top_k import exact_top_k
 
 
@@ -76,3 +79,16 @@ def exact_vector_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others, by integer inner product."""
     found = exact_top_k(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def approximate_vector_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty nearest neighbours of every twentieth vector, found through a neighbour graph."""
+    found = search_neighbours(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def token_file_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's ids, read back from compact token files."""
+    path = Scratch(spark).new_path()
+    write_token_files(_table(spark, source_dir, "documents"), path)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

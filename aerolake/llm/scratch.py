@@ -33,12 +33,16 @@ class Scratch:
 
     def table(self, df: DataFrame) -> DataFrame:
         """Write ``df`` as Parquet and return a plain scan of it."""
-        path = f"{self.folder}/{len(self._made)}-{uuid.uuid4().hex[:8]}"
+        path = self.new_path()
         df.write.parquet(path)
         stored = self.spark.read.schema(df.schema).parquet(path)
         self._made[id(stored)] = path
         return stored
 
+    def new_path(self) -> str:
+        """A folder of this run that does not exist yet."""
+        return f"{self.folder}/{uuid.uuid4().hex}"
+
     def drop(self, stored: DataFrame) -> None:
         path = self._made.get(id(stored))
         if path:
