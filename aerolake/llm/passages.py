@@ -145,7 +145,7 @@ def _pack(p: PassageParams, buckets: int):
     so a passage found in very many documents arrives once from each slice.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in W.slices(whole, "text")):
+        for batch in (part for whole in batches for part in W.slices(whole, "text", 4 * W.SLICE_BYTES)):
             s = _Slice(batch, p)
             shared = np.isin(s.minimiser, batch.column("minimisers").flatten().to_numpy().view(np.uint64))
             at, row, least = s.at[shared], s.row[shared], s.minimiser[shared]

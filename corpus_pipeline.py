@@ -6,6 +6,8 @@ of input tables, and returns documents with the same columns; the last returns t
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,12 +55,20 @@ def encode_corpus(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
                           F.col("decoded").cast("string").alias("text"))
 
 
+def _with_small_batches(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Hand texts to Python a thousand at a time, so that workers of all stages fit beside each other."""
+    def staged(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+        return stage(spark, docs, sf_dir)
+    return staged
+
+
 STAGES = [
-    ("language", keep_identified_languages),
-    ("near duplicates", keep_one_of_near_duplicates),
-    ("repeated passages", cut_repeated_passages),
-    ("mixture", mix_to_target_weights),
-    ("tokens", encode_corpus),
+    ("language", _with_small_batches(keep_identified_languages)),
+    ("near duplicates", _with_small_batches(keep_one_of_near_duplicates)),
+    ("repeated passages", _with_small_batches(cut_repeated_passages)),
+    ("mixture", _with_small_batches(mix_to_target_weights)),
+    ("tokens", _with_small_batches(encode_corpus)),
 ]
 
 
