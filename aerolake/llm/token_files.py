@@ -33,6 +33,8 @@ CHUNK_IDS = 1 << 22
 
 _TOTAL = 1 << 26
 _CONTEXTS = 4096
+# The largest shares that the guesses of order 2 and order 1 can earn.
+_MOST = _TOTAL // 4 * 3, _TOTAL // 8
 _U = np.uint64
 
 
@@ -80,7 +82,7 @@ class _Model:
     def learn(self, ids: np.ndarray) -> None:
         for i in (0, 1):
             right = ids == self.guess[i]
-            self.trust[i] += np.where(right, ((_TOTAL >> 2) - self.trust[i]) >> 4, -((self.trust[i] - (_TOTAL >> 10)) >> 5))
+            self.trust[i] += np.where(right, (_MOST[i] - self.trust[i]) >> 4, -((self.trust[i] - (_TOTAL >> 10)) >> 5))
         self.after_one[self.row, self.one] = ids
         self.after_two[self.row, self.two] = ids
         self.counts += self.upper > (ids >> 8)[:, None]
