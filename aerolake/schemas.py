@@ -68,6 +68,10 @@ BOOKING_EVENTS = _struct(
 TRAINING_RUNS = _struct(
     "model_version string, accuracy double, mae double, training_timestamp timestamp_ntz")
 
+# Prediction history, one row per flight and scoring run.
+DELAY_PREDICTIONS = _struct(
+    "flight_id bigint, prediction_delay_probability double, predicted_delay_minutes double, model_version string")
+
 INPUTS: dict[str, T.StructType] = {
     "flight_legs": FLIGHT_LEGS,
     "airports": AIRPORTS,
@@ -79,6 +83,7 @@ INPUTS: dict[str, T.StructType] = {
     "bookings": BOOKINGS,
     "booking_events": BOOKING_EVENTS,
     "training_runs": TRAINING_RUNS,
+    "delay_predictions": DELAY_PREDICTIONS,
 }
 
 # Columns of the flights file whose gold value is zero-filled.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -27,3 +27,20 @@ def publish(df: DataFrame, topic: str, *, bootstrap_servers: str | None = None,
     else:
         raise ValueError("give a broker address or an offline folder")
     return messages
+
+
+def kafka_options(bootstrap_servers: str, topics: str, starting_offsets: str = "earliest") -> dict[str, str]:
+    """Options of a topic subscription; ``topics`` is a comma-separated list.
+
+    ``starting_offsets`` counts only for a new checkpoint; a resumed stream goes on where it ended.
+    """
+    return {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topics, "startingOffsets": starting_offsets}
+
+
+def subscribe(spark: SparkSession, bootstrap_servers: str, topics: str, starting_offsets: str = "earliest") -> DataFrame:
+    """The messages of broker topics as a stream, with the columns that the event decoders read.
+
+    Needs Spark's Kafka connector on the class path.
+    """
+    reader = spark.readStream.format("kafka").options(**kafka_options(bootstrap_servers, topics, starting_offsets))
+    return reader.load().select("topic", "partition", "offset", "key", "value", "timestamp")

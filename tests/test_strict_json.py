@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from aerolake.operators.weather import parse_weather_replies
+from aerolake.sources import broker
 from aerolake.streaming import events
 
 
@@ -25,3 +26,8 @@ def test_weather_reply_with_trailing_text_is_unusable(spark):
     replies = spark.createDataFrame([(200, body), (200, body + " x")], "status_code int, body string")
     assert [(r["usable"], r["temperature_c"]) for r in parse_weather_replies(replies).collect()] == [
         (True, 21), (False, None)]
+
+
+def test_kafka_subscription_options():
+    assert broker.kafka_options("a:1,b:2", "bookings", "latest") == {
+        "kafka.bootstrap.servers": "a:1,b:2", "subscribe": "bookings", "startingOffsets": "latest"}
