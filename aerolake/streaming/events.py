@@ -36,17 +36,18 @@ def _text_fields(event: Column, value: Column | str, names: list[str]) -> dict[s
     return {name: checked(name) for name in names}
 
 
-def decode_flat_bookings(raw: DataFrame) -> DataFrame:
+def decode_flat_bookings(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Seven fields of the flat booking event plus the broker time.
 
     A missing or mistyped field is null; a message that is not a JSON object
-    gives a row of nulls. Codes keep their case and spaces.
+    gives a row of nulls. Codes keep their case and spaces. Columns of ``raw`` named
+    in ``keep`` are carried along.
     """
     ev = parse_json("value", schemas.FLAT_EVENT)
     texts = _text_fields(ev, "value", [f.name for f in schemas.FLAT_EVENT.fields
                                        if f.dataType.typeName() == "string"])
     return raw.select(*[texts.get(c, ev.getField(c)).alias(c) for c in FLAT_COLUMNS],
-                      F.col("timestamp").alias("ingestion_timestamp"))
+                      F.col("timestamp").alias("ingestion_timestamp"), *keep)
 
 
 def decode_nested_bookings(raw: DataFrame) -> DataFrame:
