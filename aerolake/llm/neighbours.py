@@ -99,10 +99,14 @@ def _leaf_links(p: GraphParams):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, vectors = batch.column("id").to_numpy(), _matrix(batch.column("vector"))
-            for at in range(0, len(ids), p.leaf):
-                part = ids[at:at + p.leaf]
+            order = batch.column("order").to_numpy()
+            cuts = np.concatenate([[0], np.flatnonzero(np.diff(order)) + 1, [len(ids)]]).tolist()
+            leaves = [(at, min(at + p.leaf, stop)) for begin, stop in zip(cuts[:-1], cuts[1:])
+                      for at in range(begin, stop, p.leaf)]
+            for at, stop in leaves:
+                part = ids[at:stop]
                 if len(part) > 1:
-                    links, scores = _closest(part, vectors[at:at + p.leaf], p.introduced)
+                    links, scores = _closest(part, vectors[at:stop], p.introduced)
                     yield _link_rows(part, links.ravel(), scores.ravel(), np.arange(len(part) + 1) * links.shape[1])
     return rows
 
@@ -182,12 +186,10 @@ def neighbour_graph(nodes: DataFrame, dims: int, p: GraphParams, scratch: Scratc
     """
     largest = nodes.agg(F.max(F.array_max(F.transform("vector", F.abs)))).first()[0]
     coded = scratch.table(nodes.mapInArrow(_signs(p, dims, largest), "id long, vector binary, codes array<long>"))
-    leaves = None
-    for order in range(p.orders):
-        code = F.col("codes")[order]
-        leaf = (coded.repartitionByRange(code, "id").sortWithinPartitions(code, "id").select("id", "vector")
-                .mapInArrow(_leaf_links(p), _LINKS))
-        leaves = leaf if leaves is None else leaves.unionByName(leaf)
+    place = ["order", "code", "id"]
+    leaves = (coded.select("id", "vector", F.posexplode("codes").alias("order", "code"))
+              .repartitionByRange(*place).sortWithinPartitions(*place).select("order", "id", "vector")
+              .mapInArrow(_leaf_links(p), _LINKS))
     graph = scratch.table(_merged(leaves, p))
     for _ in range(p.rounds):
         link = graph.select(F.col("id").alias("of"), F.explode("links").alias("to"))
