@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from aerolake.llm.byte_bpe import Vocabulary, decode_ids, encode_texts
 from aerolake.llm.language import UNDETERMINED, identify_languages
 from aerolake.llm.mixing import MixParams, mix_sources
-from aerolake.llm.near_duplicates import near_duplicate_groups
+from aerolake.llm.near_duplicates import NearDuplicateParams, near_duplicate_groups
 from aerolake.llm.passages import remove_repeated_passages
 from aerolake.llm.scratch import Scratch
 
@@ -30,7 +30,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates, once."""
-    dropped = near_duplicate_groups(docs).where("NOT kept").select("doc_id")
+    dropped = near_duplicate_groups(docs, params=NearDuplicateParams(shingle_words=5)).where("NOT kept").select("doc_id")
     again = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
     return (docs.join(dropped, "doc_id", "left_anti").withColumn("_row", again)
             .where("_row = 1 OR doc_id IS NULL").select(*docs.columns))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from tests.llm.conftest import SCHEMA, made_up_words
 
 
 def test_stages_keep_columns_and_take_effect(spark, documents, scratch_dir):
@@ -18,3 +19,12 @@ def test_stages_keep_columns_and_take_effect(spark, documents, scratch_dir):
     assert ids["near duplicates"] == ids["repeated passages"] == [0, 6, 7, 8, 9, 10, 11, 12]
     tokens = corpus_pipeline.run(spark, scratch_dir)
     assert {"doc_id", "ids", "text"} <= set(tokens.columns) and tokens.count() > 0
+
+
+def test_two_changed_words_in_eighty_are_no_near_duplicate(spark):
+    # Made-up texts: 0.81 of their runs of four words are shared, but only 0.77 of those of five.
+    words = [f"{word}{i}" for i, word in enumerate(made_up_words(80, 21))]
+    changed = [*words[:25], "one", *words[26:55], "two", *words[56:]]
+    docs = spark.createDataFrame([(i, " ".join(text), "en", "s", 1, "", "") for i, text in enumerate((words, changed))],
+                                 SCHEMA)
+    assert corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").count() == 2
