@@ -3,7 +3,8 @@
 Each window belongs to the bucket of its minimiser: the smallest hash among the short
 word groups inside it. Consecutive windows with the same minimiser overlap in all but
 one word, so they travel to their bucket as one packed string. Equal windows have equal
-minimisers, so those that occur once in the corpus need not travel at all.
+minimisers, so those that occur once in the corpus need not travel at all. The windows
+of a very frequent minimiser are dealt over several buckets by their own hash.
 """
 
 from __future__ import annotations
@@ -27,12 +28,14 @@ class PassageParams:
     """Words of a window and of the groups that minimisers are chosen from.
 
     ``buckets`` defaults to four for each shuffle partition of the session; a bucket
-    is worked on by one task, so raise either with the size of the corpus.
+    is worked on by one task, so raise either with the size of the corpus. About
+    ``together`` windows with the same minimiser share a bucket; more are spread.
     """
 
     window: int = 20
     minimiser: int = 8
     buckets: int | None = None
+    together: int = 50_000
 
 
 @dataclass
@@ -115,21 +118,27 @@ class _Slice:
 
 
 def _minimisers(p: PassageParams):
-    """The distinct minimisers of each text, with the times their word group occurs in its slice."""
+    """The distinct minimisers of each text, with the times their word group occurs in its slice.
+
+    ``windows`` counts the windows of the text that have the minimiser.
+    """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in W.slices(whole, "text")):
             s = _Slice(batch, p)
-            begin, _ = _runs(s.row, s.minimiser)
+            begin, stop = _runs(s.row, s.minimiser)
             row, value = s.row[begin], s.minimiser[begin]
             order = np.lexsort((value, row))
             row, value = row[order], value[order]
-            begin, _ = _runs(row, value)
+            total = np.append(0, np.cumsum((stop - begin)[order]))
+            begin, stop = _runs(row, value)
+            windows = total[stop] - total[begin]
             row, value = pa.array(row[begin]), value[begin]
             groups, times = np.unique(s.groups, return_counts=True)
             n = times[np.searchsorted(groups, value)] if len(value) else value
             yield pa.RecordBatch.from_arrays(
                 [pa.array(value.view(np.int64)), batch.column("id").take(row), batch.column("text_key").take(row),
-                 pa.array(n.astype(np.int32))], ["minimiser", "id", "text_key", "n"])
+                 pa.array(n.astype(np.int32)), pa.array(windows.astype(np.int32))],
+                ["minimiser", "id", "text_key", "n", "windows"])
     return rows
 
 
@@ -138,6 +147,17 @@ _PACKED = pa.schema([("bucket", pa.int32()), ("known", pa.bool_()), ("places", p
                      ("size", pa.int64()), ("content", pa.binary())])
 
 
+def _parts(least: np.ndarray, frequent: pa.StructArray) -> np.ndarray:
+    """Over how many buckets the windows of each minimiser are spread."""
+    parts = np.ones(len(least), np.uint64)
+    if len(frequent):
+        keys, first = np.unique(frequent.field("minimiser").to_numpy().view(np.uint64), return_index=True)
+        at = np.minimum(np.searchsorted(keys, least), len(keys) - 1)
+        found = keys[at] == least
+        parts[found] = frequent.field("parts").to_numpy()[first][at[found]]
+    return parts
+
+
 def _pack(p: PassageParams, buckets: int):
     """Send each run of windows to its bucket, packed with others from the same slice of text.
 
@@ -157,8 +177,11 @@ def _pack(p: PassageParams, buckets: int):
             windows = Windows(W.window_hashes(s.hashes, p.window)[at], doc, key, at - s.first[row])
             known = windows.repeated(lambda i: text[begins[at[i]]:begins[at[i] + p.window]])
 
-            first, stop = _runs(at - np.arange(len(at)), row, least, known)
-            bucket = (W.mix(least[first]) % np.uint64(buckets)).astype(np.int32)
+            part = windows.hashes % _parts(least, batch.column("frequent").flatten())
+            # Settled places need no company, so each slice sends its own to some one bucket.
+            least[known], part[known] = np.bitwise_xor.reduce(windows.hashes), 0
+            first, stop = _runs(at - np.arange(len(at)), row, least, part, known)
+            bucket = ((W.mix(least[first]) + part[first]) % np.uint64(buckets)).astype(np.int32)
             order = np.lexsort((known[first], bucket))
             first, stop, bucket = first[order], stop[order], bucket[order]
             places = np.empty(len(first), _PLACE)
@@ -246,6 +269,19 @@ def _cut_words(p: PassageParams):
     return rows
 
 
+def _packed_windows(rows: DataFrame, p: PassageParams, buckets: int) -> DataFrame:
+    """The windows that may repeat, packed for their buckets, from ``rows`` (``id``, ``text_key``, ``text``)."""
+    led = Scratch(rows.sparkSession).table(rows.select("id", "text_key", "text").mapInArrow(
+        _minimisers(p), "minimiser long, id long, text_key int, n int, windows int"))
+    shared = (led.groupBy("minimiser").agg(F.sum("n").alias("n"), F.ceil(F.sum("windows") / p.together).alias("parts"))
+              .where("n > 1").select("minimiser", "parts"))
+    frequent = F.when(F.col("parts") > 1, F.struct("minimiser", "parts"))
+    shared = led.join(shared, "minimiser").groupBy("id", "text_key").agg(
+        F.collect_set("minimiser").alias("minimisers"), F.collect_set(frequent).alias("frequent"))
+    return rows.join(shared, ["id", "text_key"], "left").where("minimisers IS NOT NULL").mapInArrow(
+        _pack(p, buckets), "bucket int, known boolean, places binary, size long, content binary")
+
+
 def remove_repeated_passages(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
                              params: PassageParams = PassageParams()) -> DataFrame:
     """Remove every word covered by a word window that also starts earlier in the corpus.
@@ -268,13 +304,7 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", id_col: st
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID)).alias("id"),
                        F.hash(text_col).alias("text_key"), F.col(text_col).alias("text"), others.alias("row"))
 
-    led = Scratch(spark).table(rows.select("id", "text_key", "text").mapInArrow(
-        _minimisers(p), "minimiser long, id long, text_key int, n int"))
-    shared = led.groupBy("minimiser").agg(F.sum("n").alias("n")).where("n > 1").select("minimiser")
-    shared = led.join(shared, "minimiser").groupBy("id", "text_key").agg(F.collect_set("minimiser").alias("minimisers"))
-    packed = rows.join(shared, ["id", "text_key"], "left").where("minimisers IS NOT NULL").mapInArrow(
-        _pack(p, buckets), "bucket int, known boolean, places binary, size long, content binary")
-    repeated = (packed.groupBy("bucket").applyInArrow(_count(p), "id long, text_key int, start int, n int")
+    repeated = (_packed_windows(rows, p, buckets).groupBy("bucket").applyInArrow(_count(p), "id long, text_key int, start int, n int")
                 .groupBy("id", "text_key").agg(F.collect_set(F.struct("start", "n")).alias("ranges")))
 
     cut = rows.join(repeated, ["id", "text_key"], "left").select("row", "text", "ranges")

@@ -15,7 +15,7 @@ from aerolake.llm import token_files as T
 from aerolake.llm.byte_bpe import ChunkParams, Vocabulary, decode_ids, encode_texts
 from aerolake.llm.licences import TEMPLATES, scan_licences
 from aerolake.llm.near_duplicates import Sketcher, near_duplicate_groups
-from aerolake.llm.passages import remove_repeated_passages
+from aerolake.llm.passages import PassageParams, _packed_windows, remove_repeated_passages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -99,6 +99,19 @@ def test_passages_equal_a_scan_in_order(documents, nothing):
     assert remove_repeated_passages(nothing).count() == 0
 
 
+def test_windows_around_a_common_phrase_are_spread(spark, documents):
+    # Made-up texts: ten words that all share, between words that only one text has.
+    phrase = [f"common{i}" for i in range(10)]
+    texts = [(i, i, " ".join([*(f"a{i}x{j}" for j in range(15)), *phrase, *(f"b{i}x{j}" for j in range(15))]))
+             for i in range(400)]
+    rows = spark.createDataFrame(texts, "id long, text_key int, text string")
+    sizes = [r.size for r in _packed_windows(rows, PassageParams(together=10), 64).groupBy("bucket")
+             .agg(F.sum("size").alias("size")).collect()]
+    assert max(sizes) < sum(sizes) / 8
+    spread = remove_repeated_passages(documents, params=PassageParams(together=2))
+    assert spread.exceptAll(remove_repeated_passages(documents)).count() == 0
+
+
 def test_licences_in_lines_and_whole_texts(spark, nothing):
     mit = TEMPLATES["MIT"][2].replace(". ", ".\n\n")
     texts = [f"Some words here\n{mit}\nand more of them", "x y\nreleased under the MIT licence\nReleased under the MIT License",
