@@ -1,11 +1,13 @@
 """Licence texts and notices inside documents, by Dice similarity of word pairs.
 
-Documents are compared line by line, and runs of lines that read like a licence are
-compared as one text, so both a one-line notice and a full licence are found.
+Wherever enough word pairs of a template stand close together, the span that fits it
+best is compared with it. Line ends don't matter, so a notice inside a sentence is
+found as well as a full licence.
 """
 
 from __future__ import annotations
 
+import bisect
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -100,74 +102,118 @@ def _word_pairs(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return W.window_hashes(W.word_hashes(text, start, end), 2), np.stack([start[:-1], start[1:]]), row[1:] == row[:-1]
 
 
+class Template:
+    """A licence text as counts of its word pairs; ``pairs`` are numbers in the list of all known pairs."""
+
+    def __init__(self, name: str, pairs: np.ndarray, n_known: int):
+        self.name, self.size = name, len(pairs)
+        self.counts = np.bincount(pairs, minlength=n_known)
+
+    def _reach(self, at: np.ndarray, pairs: np.ndarray) -> tuple[int, int]:
+        """How many of the hits ``at``, from the first on, fit best, and how many pairs they share."""
+        order = np.argsort(pairs, kind="stable")
+        ranked = pairs[order]
+        nth = np.empty(len(pairs), np.int64)
+        nth[order] = np.arange(len(pairs)) - np.searchsorted(ranked, ranked)
+        shared = np.cumsum(nth < self.counts[pairs])
+        best = int(np.argmax(shared / (np.maximum(np.abs(at - at[0]) + 1, self.size) + self.size)))
+        return best, int(shared[best])
+
+    def spans(self, at: np.ndarray, pairs: np.ndarray, row: np.ndarray, least: float) -> Iterator[tuple[int, int, int]]:
+        """First and last pair of spans that may reach ``least``, with the number of shared pairs.
+
+        ``at`` are the places of this template's pairs. A span that reaches it shares
+        ``size * least / (2 - least)`` pairs within the inverse multiple of ``size``.
+        """
+        need = max(1, int(np.ceil(self.size * least / (2 - least) - 1e-9)))
+        width = int(self.size * (2 - least) / least + 1e-9)
+        if len(at) < need:
+            return
+        last = at[need - 1:]
+        seeds = np.flatnonzero((last - at[:len(last)] < width) & (row[need - 1:] == row[:len(last)]))
+        free, next_seed = 0, 0
+        while next_seed < len(seeds):
+            first = int(seeds[next_seed])
+            low = max(free, int(np.searchsorted(row, row[first])))
+            high = int(np.searchsorted(row, row[first], side="right"))
+            shared = 0
+            while True:
+                stop = min(high, int(np.searchsorted(at, at[first] + width)))
+                end = first + self._reach(at[first:stop], pairs[first:stop])[0]
+                start = max(low, int(np.searchsorted(at, at[end] - width, side="right")))
+                back, now = self._reach(at[start:end + 1][::-1], pairs[start:end + 1][::-1])
+                if now <= shared:
+                    break
+                first, shared = end - back, now
+                span = int(at[first]), int(at[end]), shared
+            if 2 * shared >= least * (max(span[1] - span[0] + 1, shared) + self.size) - 1e-9:
+                yield span
+            if 2 * shared >= least * (max(span[1] - span[0] + 1, self.size) + self.size) - 1e-9:
+                free = end + 1
+                next_seed = max(next_seed + 1, int(np.searchsorted(seeds, free)))
+            else:
+                next_seed = int(np.searchsorted(seeds, seeds[next_seed] + 1 + self.size // 32))
+
+
 class Templates:
-    """Word-pair counts of the licence templates, ordered by size."""
+    """All licence templates, with the sorted hashes of the word pairs that occur in any."""
 
     def __init__(self, texts: Mapping[str, list[str]]):
         found = []
         for name, variants in texts.items():
             for text in variants:
                 data = _NORMAL[np.frombuffer(text.encode().replace(b"\n", b" "), np.uint8)]
-                pairs, _, _ = _word_pairs(data, np.array([0, len(data)]))
-                found.append((len(pairs), name, dict(zip(*(x.tolist() for x in np.unique(pairs, return_counts=True))))))
-        found.sort(key=lambda template: template[:2])
-        self.sizes = np.array([size for size, _, _ in found])
-        self.names = [name for _, name, _ in found]
-        self.counts = [counts for _, _, counts in found]
-        self.pairs = np.unique(np.array([pair for counts in self.counts for pair in counts], np.uint64))
-
-    def best(self, pairs: np.ndarray, least: float) -> tuple[float, str] | None:
-        """The most similar template, if any reaches ``least``; of equal ones the shorter.
-
-        Twice the smaller size over the sum of sizes bounds the coefficient, so only
-        templates between ``n * least / (2 - least)`` and its inverse are compared.
-        """
-        n = len(pairs)
-        low = np.searchsorted(self.sizes, n * least / (2 - least) - 1e-9)
-        high = np.searchsorted(self.sizes, n * (2 - least) / least + 1e-9, side="right")
-        if low >= high:
-            return None
-        seen = list(zip(*(x.tolist() for x in np.unique(pairs, return_counts=True))))
-        score, at = max((2 * sum(min(c, self.counts[i].get(pair, 0)) for pair, c in seen) / (n + self.sizes[i]), -i)
-                        for i in range(low, high))
-        return (float(score), self.names[-at]) if score >= least else None
+                found.append((name, _word_pairs(data, np.array([0, len(data)]))[0]))
+        self.pairs = np.unique(np.concatenate([pairs for _, pairs in found]))
+        self.all = [Template(name, np.searchsorted(self.pairs, pairs), len(self.pairs)) for name, pairs in found]
 
 
 def _scan(templates: Templates, least: float):
     def licences(data: np.ndarray, offsets: np.ndarray) -> list[list[dict]]:
         text = _NORMAL[data]
         found: list[list[dict]] = [[] for _ in offsets[1:]]
-        pairs, at, in_row = _word_pairs(text, offsets)
-        if not len(pairs):
+        pairs, word, in_row = _word_pairs(text, offsets)
+        known = np.minimum(np.searchsorted(templates.pairs, pairs), len(templates.pairs) - 1)
+        places = np.flatnonzero((templates.pairs[known] == pairs) & in_row)
+        if not len(places):
             return found
+        known = known[places]
+        rows = np.searchsorted(offsets, word[0][places], side="right") - 1
         # Lines are numbered through the slice; a row's end ends its last line.
         line_starts = np.unique(np.concatenate([offsets[:-1], np.flatnonzero(text == 10) + 1]))
-        line, to_line = np.searchsorted(line_starts, at, side="right") - 1
-        within = line == to_line
-        known = np.isin(pairs, templates.pairs) & within
-        n_known = np.bincount(line[known], minlength=len(line_starts))
-        n_pairs = np.bincount(line[within], minlength=len(line_starts))
-        likely = np.flatnonzero((n_known > 0) & (2 * n_known >= n_pairs))
-        if not len(likely):
-            return found
-        row = np.searchsorted(offsets, line_starts[likely], side="right") - 1
-        blank = np.append(0, np.cumsum(n_pairs > 0))
-        # Lines belong together when only lines without a word pair stand between them.
-        joined = (row[1:] == row[:-1]) & (blank[likely[1:]] - blank[likely[:-1] + 1] == 0)
-        begins = np.append(0, np.flatnonzero(~joined) + 1)
-        for a, b in zip(begins.tolist(), np.append(begins[1:], len(likely)).tolist()):
-            blocks = [(a, b)] if b - a == 1 else [(a, b), *((i, i + 1) for i in range(a, b))]
-            for x, y in blocks:
-                low, high = np.searchsorted(line, [likely[x], likely[y - 1] + 1])
-                inside = in_row[low:high] & (to_line[low:high] <= likely[y - 1])
-                match = templates.best(pairs[low:high][inside], least)
-                if match:
-                    start = np.searchsorted(line_starts, offsets[row[x]])
-                    found[row[x]].append({"licence": match[1], "score": match[0],
-                                          "first_line": int(likely[x] - start) + 1,
-                                          "last_line": int(likely[y - 1] - start) + 1})
-                    if (x, y) == (a, b):
-                        break
+        line, to_line = np.searchsorted(line_starts, word, side="right") - 1
+        taken: list[tuple[int, int]] = []
+        part = rows
+        while len(places):
+            spans, crossed = [], set()
+            for template in templates.all:
+                own = template.counts[known] > 0
+                for a, b, shared in template.spans(places[own], known[own], part[own], least):
+                    # Words beside the span count where the template has more, up to the ends of its lines.
+                    around = np.searchsorted(to_line, to_line[b], side="right") - np.searchsorted(line, line[a])
+                    n = max(b - a + 1, min(template.size, int(around)))
+                    score = 2 * shared / (n + template.size)
+                    if score >= least:
+                        spans.append((-shared * score, template.size, template.name, a, b, score))
+            # Of overlapping spans the one that explains most of the text counts.
+            for _, _, name, a, b, score in sorted(spans):
+                row = int(np.searchsorted(offsets, word[0][a], side="right")) - 1
+                at = bisect.bisect(taken, (a, b))
+                if (at and taken[at - 1][1] >= a) or (at < len(taken) and taken[at][0] <= b):
+                    crossed.add(row)
+                    continue
+                taken.insert(at, (a, b))
+                start = np.searchsorted(line_starts, offsets[row])
+                found[row].append({"licence": name, "score": float(score), "first_line": int(line[a] - start) + 1,
+                                   "last_line": int(to_line[b] - start) + 1})
+            # What lies outside of the spans found may hold another licence that was hidden by an overlap.
+            if not crossed:
+                break
+            before = np.searchsorted([a for a, _ in taken], places, side="right")
+            rest = np.isin(rows, list(crossed)) & (places > np.array([-1, *(b for _, b in taken)])[before])
+            places, known, rows, part = places[rest], known[rest], rows[rest], (rows + before)[rest]
+        for row in found:
+            row.sort(key=lambda x: (x["first_line"], x["last_line"]))
         return found
 
     kind = pa.list_(pa.struct([("licence", pa.string()), ("score", pa.float64()),
@@ -187,8 +233,8 @@ def scan_licences(docs: DataFrame, templates: Mapping[str, list[str]] | None = N
 
     Returns one row per input row: the id and ``licences``, a list of the licence,
     its Dice coefficient (``least`` at least) and the lines it was found in, counted
-    from 1. A run of licence-like lines that matches as a whole is one finding;
-    otherwise its lines are judged one by one. Null and empty texts have none.
+    from 1. Findings don't overlap: of several the one that covers most of the text
+    counts. Null and empty texts have none.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()

@@ -122,6 +122,17 @@ def test_licences_in_lines_and_whole_texts(spark, nothing):
     assert scan_licences(nothing).count() == 0
 
 
+def test_licences_at_any_place_in_a_text(spark):
+    mit, isc = " ".join(TEMPLATES["MIT"][2].split()), " ".join(TEMPLATES["ISC"][0].split())
+    texts = ["The code was written for a course in 2019 and is released under the MIT License.",
+             f"Some words of the author come before {mit} and others of the author after it",
+             "\n".join(mit.replace(". ", ".\n").split(", ")) + "\n\n" + "\n".join(isc.split(", ")),
+             "It was licensed under the Apache License, Version 1.1 in the past", f"{mit} {mit}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [x.licence for x in r.licences] for r in scan_licences(docs).collect()}
+    assert found == {0: ["MIT"], 1: ["MIT"], 2: ["MIT", "ISC"], 3: [], 4: ["MIT", "MIT"]}
+
+
 def test_token_files_round_trip(spark, documents, nothing, scratch_dir):
     import os
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
