@@ -8,6 +8,7 @@ found as well as a full licence.
 from __future__ import annotations
 
 import bisect
+import pkgutil
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -37,6 +38,41 @@ SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRU
 THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN
 ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
+
+
+def _full(name: str) -> str:
+    """The whole text of a licence."""
+    return pkgutil.get_data("aerolake.llm", f"licence_texts/{name}.txt").decode()
+
+
+def _gnu_notices(licence: str, version: str) -> list[str]:
+    """The notices that the GNU licences recommend, with the endings in use, and a short one."""
+    endings = ["If not, see <https://www.gnu.org/licenses/>.",
+               "if not, write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA "
+               "02110-1301 USA."]
+    return [f"This work is licensed under the {licence}, version {version}."] + [
+        f"""This {subject} is free software: you can redistribute it and/or modify it under the terms of the {licence}
+        as published by the Free Software Foundation, either version {version} of the License, or (at your option) any
+        later version. This {subject} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
+        without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {licence} for
+        more details. You should have received a copy of the {licence} along with this {subject}. {ending}"""
+        for subject in (("library", "program") if "Lesser" in licence else ("program",)) for ending in endings]
+
+
+def _affero() -> str:
+    """The GNU Affero licence: the third GNU General Public License with a section of its own on network use."""
+    text = _full("GPL-3.0")
+    begin, end = text.index("  13. Use with the GNU Affero"), text.index("  14. Revised Versions")
+    other = (text[:begin] + text[end:]).replace("GNU GENERAL", "GNU AFFERO GENERAL").replace("GNU General", "GNU Affero General")
+    cut = other.index("  14. Revised Versions")
+    return other[:cut] + """13. Remote Network Interaction; Use with the GNU General Public License.
+    Notwithstanding any other provision of this License, if you modify the Program, your modified version must
+    prominently offer all users interacting with it remotely through a computer network (if your version supports such
+    interaction) an opportunity to receive the Corresponding Source of your version by providing access to the
+    Corresponding Source from a network server at no charge, through some standard or customary means of facilitating
+    copying of software. """ + other[cut:]
+
+
 # Licence identifiers with the texts and the usual notices that stand for them.
 TEMPLATES: dict[str, list[str]] = {
     "MIT": [
@@ -68,18 +104,30 @@ TEMPLATES: dict[str, list[str]] = {
         http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing,
         software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS
         OF ANY KIND, either express or implied. See the License for the specific language governing permissions and
-        limitations under the License."""],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-        General Public License as published by the Free Software Foundation, either version 3 of the License, or
-        (at your option) any later version. This program is distributed in the hope that it will be useful, but
-        WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR
-        PURPOSE. See the GNU General Public License for more details. You should have received a copy of the GNU
-        General Public License along with this program. If not, see <https://www.gnu.org/licenses/>."""],
+        limitations under the License.""",
+        _full("Apache-2.0")],
+    "GPL-2.0": [*_gnu_notices("GNU General Public License", "2"), _full("GPL-2.0")],
+    "GPL-3.0": [*_gnu_notices("GNU General Public License", "3"), _full("GPL-3.0")],
+    "LGPL-2.1": [*_gnu_notices("GNU Lesser General Public License", "2.1"), _full("LGPL-2.1")],
+    "LGPL-3.0": [*_gnu_notices("GNU Lesser General Public License", "3"), _full("LGPL-3.0")],
+    "AGPL-3.0": [*_gnu_notices("GNU Affero General Public License", "3"), _affero()],
     "MPL-2.0": [
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
-        was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""],
+        was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+        _full("MPL-2.0")],
+    "EPL-2.0": [
+        """This program and the accompanying materials are made available under the terms of the Eclipse Public License
+        2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"""],
+    "Unlicense": [
+        """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+        publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary,
+        for any purpose, commercial or non-commercial, and by any means. In jurisdictions that recognize copyright laws,
+        the author or authors of this software dedicate any and all copyright interest in the software to the public
+        domain. We make this dedication for the benefit of the public at large and to the detriment of our heirs and
+        successors. We intend this dedication to be an overt act of relinquishment in perpetuity of all present and
+        future rights to this software under copyright law. """ + _AS_IS_MIT.replace("OR COPYRIGHT HOLDERS ", "")
+        + " For more information, please refer to <https://unlicense.org>"],
+    "CC0-1.0": [_full("CC0-1.0")],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.",
                   "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.",

@@ -133,6 +133,22 @@ def test_licences_at_any_place_in_a_text(spark):
     assert found == {0: ["MIT"], 1: ["MIT"], 2: ["MIT", "ISC"], 3: [], 4: ["MIT", "MIT"]}
 
 
+def test_gnu_licences_are_told_apart(spark):
+    notice = """This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1}General
+        Public License as published by the Free Software Foundation; either version {2} of the License, or (at your
+        option) any later version."""
+    rest = """ This {0} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+        implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {1}General Public License
+        for more details. You should have received a copy of the GNU {1}General Public License along with this {0}; if
+        not, see <http://www.gnu.org/licenses/>."""
+    kinds = {"GPL-2.0": ("program", "", "2"), "GPL-3.0": ("program", "", "3"), "LGPL-2.1": ("library", "Lesser ", "2.1"),
+             "LGPL-3.0": ("library", "Lesser ", "3"), "AGPL-3.0": ("program", "Affero ", "3")}
+    texts = [(name, (notice + rest).format(*words)) for name, words in kinds.items()]
+    texts += [(name, TEMPLATES[name][-1]) for name in [*kinds, "Apache-2.0", "MPL-2.0", "CC0-1.0", "Unlicense"]]
+    found = scan_licences(spark.createDataFrame(texts, "doc_id string, text string")).collect()
+    assert all(max(r.licences, key=lambda x: x.last_line - x.first_line).licence == r.doc_id for r in found)
+
+
 def test_token_files_round_trip(spark, documents, nothing, scratch_dir):
     import os
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
