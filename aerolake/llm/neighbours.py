@@ -55,29 +55,30 @@ def _link_rows(ids: np.ndarray, links: np.ndarray, scores: np.ndarray, ends: np.
          pa.ListArray.from_arrays(ends, pa.array(scores.astype(np.float32)))], ["id", "links", "scores"])
 
 
-def _coarse(vectors: np.ndarray, largest: float) -> pa.Array:
-    """Vectors with a byte for each component: exact enough to build the graph, and small to send."""
-    rows = np.rint(vectors * (127 / largest)).astype(np.int8)
-    ends = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+def _packed(vectors: np.ndarray) -> pa.Array:
+    """Rows of a matrix as bytes, which travel faster than lists."""
+    rows = np.ascontiguousarray(vectors, np.float32)
+    ends = np.arange(len(rows) + 1, dtype=np.int32) * (4 * rows.shape[1])
     return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(rows.tobytes())])
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    """Coarse vectors as rows of a matrix."""
+    """Packed vectors as rows of a matrix."""
     _, data = W.binary_buffers(column)
-    return data.view(np.int8).reshape(len(column), -1).astype(np.float32)
+    return np.frombuffer(data.tobytes(), np.float32).reshape(len(column), -1)
 
 
 def _closest(ids: np.ndarray, vectors: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each vector of a small group the ids and scores of its n closest others."""
-    scores = vectors @ vectors.T
+    """For each vector of a small group the ids and scores (minus half the squared distance) of its n closest others."""
+    half = np.einsum("ij,ij->i", vectors, vectors) / 2
+    scores = vectors @ vectors.T - half[:, None] - half
     np.fill_diagonal(scores, -np.inf)
     n = min(n, len(ids) - 1)
     best = np.argpartition(-scores, n - 1, axis=1)[:, :n]
     return ids[best], np.take_along_axis(scores, best, axis=1)
 
 
-def _signs(p: GraphParams, dims: int, largest: float):
+def _signs(p: GraphParams, dims: int):
     """Per random order a number whose bits tell on which side of 62 hyperplanes a vector lies."""
     planes = np.random.default_rng(p.seed).normal(size=(dims, 62 * p.orders)).astype(np.float32)
     powers = np.int64(1) << np.arange(61, -1, -1, dtype=np.int64)
@@ -85,11 +86,11 @@ def _signs(p: GraphParams, dims: int, largest: float):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = batch.column("vector").flatten().to_numpy().reshape(batch.num_rows, -1)
-            sides = (vectors @ planes > 0).reshape(batch.num_rows, p.orders, 62)
+            sides = (vectors[:, :dims] @ planes > 0).reshape(batch.num_rows, p.orders, 62)
             codes = pa.ListArray.from_arrays(
                 pa.array(np.arange(0, p.orders * batch.num_rows + 1, p.orders, dtype=np.int32)),
                 pa.array((sides @ powers).ravel()))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), _coarse(vectors, largest), codes],
+            yield pa.RecordBatch.from_arrays([batch.column("id"), _packed(vectors), codes],
                                              ["id", "vector", "codes"])
     return rows
 
@@ -180,12 +181,12 @@ def _merged(found: DataFrame, p: GraphParams) -> DataFrame:
 
 
 def neighbour_graph(nodes: DataFrame, dims: int, p: GraphParams, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """Links from each of ``nodes`` (``id``, ``vector``) to those with the largest inner product found.
+    """Links from each of ``nodes`` (``id``, ``vector``) to the closest ones found.
 
-    Returns the links as rows ``(id, to)`` and the coarse vectors that they were compared by.
+    Only the first ``dims`` components give a vector its place in the first graph.
+    Returns the links as rows ``(id, to)`` and the packed vectors.
     """
-    largest = nodes.agg(F.max(F.array_max(F.transform("vector", F.abs)))).first()[0]
-    coded = scratch.table(nodes.mapInArrow(_signs(p, dims, largest), "id long, vector binary, codes array<long>"))
+    coded = scratch.table(nodes.mapInArrow(_signs(p, dims), "id long, vector binary, codes array<long>"))
     place = ["order", "code", "id"]
     leaves = (coded.select("id", "vector", F.posexplode("codes").alias("order", "code"))
               .repartitionByRange(*place).sortWithinPartitions(*place).select("order", "id", "vector")
@@ -213,17 +214,17 @@ def neighbour_graph(nodes: DataFrame, dims: int, p: GraphParams, scratch: Scratc
 
 def _score_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        score = np.einsum("ij,ij->i", _matrix(batch.column("query")), _matrix(batch.column("vector")))
+        # Without the last component, which is padding, these are the products of the originals.
+        query, vector = (_matrix(batch.column(name))[:, :-1] for name in ("query", "vector"))
+        score = np.einsum("ij,ij->i", query, vector)
         yield pa.RecordBatch.from_arrays([batch.column("query_id"), batch.column("id"), pa.array(score)],
                                          ["query_id", "id", "score"])
 
 
-def _walk(queries: DataFrame, graph: DataFrame, coarse: DataFrame, dims: int, p: GraphParams,
-          scratch: Scratch) -> DataFrame:
+def _walk(queries: DataFrame, graph: DataFrame, packed: DataFrame, p: GraphParams, scratch: Scratch) -> DataFrame:
     """The vectors that each query ends up with, ``(query_id, id)``, from its own place in the graph on."""
-    # A query has no padding of its own, so products with it rank like those of the originals.
-    asked = scratch.table(queries.join(coarse, queries["node"] == coarse["id"]).select(
-        "query_id", "node", F.concat(F.substring("vector", 1, dims), F.lit(b"\0")).alias("query")))
+    asked = scratch.table(queries.join(packed, queries["node"] == packed["id"]).select(
+        "query_id", "node", F.col("vector").alias("query")))
     beam = asked.select("query_id", F.col("node").alias("id"), F.lit(float("inf")).cast("float").alias("score"),
                         F.lit(True).alias("new"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
@@ -232,7 +233,7 @@ def _walk(queries: DataFrame, graph: DataFrame, coarse: DataFrame, dims: int, p:
         beam = scratch.table(beam.withColumn("now", F.col("new") & (F.row_number().over(next_best) <= p.expand)))
         step = (beam.where("now").join(graph, "id").select("query_id", F.col("to").alias("id")).distinct()
                 .join(beam.select("query_id", "id"), ["query_id", "id"], "left_anti"))
-        reached = (step.join(coarse, "id").join(asked, "query_id").select("query_id", "id", "query", "vector")
+        reached = (step.join(packed, "id").join(asked, "query_id").select("query_id", "id", "query", "vector")
                    .mapInArrow(_score_pairs, "query_id long, id long, score float").withColumn("new", F.lit(True)))
         beam = (beam.select("query_id", "id", "score", (F.col("new") & ~F.col("now")).alias("new"))
                 .unionByName(reached).withColumn("rank", F.row_number().over(best))
@@ -270,15 +271,17 @@ def search_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col:
     copies = usable.select("id", "vector", "norm").withColumn("nth", nth).where(F.col("nth") <= k + 1)
     copies = scratch.table(copies.withColumn("node", F.min("id").over(Window.partitionBy("vector"))))
     nodes = scratch.table(copies.where("nth = 1").select("id", "vector", "norm"))
-    # One more component makes all lengths equal, so that close vectors have large products.
-    padding = F.sqrt(F.greatest(F.lit(0.0), most["norm"] - F.col("norm")))
+    # One more component puts all vectors on a sphere, so that close ones have large products. It is counted
+    # from the sphere's pole, which keeps it small for short vectors beside a very long one.
+    height = F.sqrt(F.greatest(F.lit(0.0), most["norm"] - F.col("norm")))
+    padding = F.col("norm") / (F.sqrt(F.lit(most["norm"])) + height)
     padded = nodes.select("id", F.concat("vector", F.array(padding)).cast("array<float>").alias("vector"))
-    graph, coarse = neighbour_graph(padded, most["n"] + 1, p, scratch)
+    graph, packed = neighbour_graph(padded, most["n"], p, scratch)
 
     queries = usable.where("is_query").select(F.col("id").alias("query_id"), F.col("vector").alias("query"))
     queries = scratch.table(queries.join(nodes, F.col("query") == F.col("vector")).select(
         "query_id", "query", F.col("id").alias("node")))
-    reached = _walk(queries.select("query_id", "node"), graph, coarse, most["n"], p, scratch)
+    reached = _walk(queries.select("query_id", "node"), graph, packed, p, scratch)
     scored = reached.join(nodes, "id").join(queries.select("query_id", "query"), "query_id").select(
         "query_id", F.col("id").alias("node"), _product(F.col("query"), vector).alias("score"))
     found = scored.join(copies.select("node", "id"), "node").where("id <> query_id")

@@ -84,6 +84,28 @@ def test_neighbour_search_finds_nearly_all(spark):
     assert search_neighbours(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def _recall(values, found, k):
+    """Share of the true k best, by inner product, that a search found."""
+    got = {}
+    for r in found.collect():
+        got.setdefault(r.query_id, set()).add(r.id)
+    hits = 0
+    for q, ids in got.items():
+        scores = values.astype(np.float64) @ values[q].astype(np.float64)
+        hits += len(ids & set([i for i in np.argsort(-scores) if i != q][:k]))
+    return hits / (k * len(got))
+
+
+def test_neighbour_search_beside_a_very_long_vector(spark):
+    values, vectors = _vectors(spark, 1500, 16)
+    values = values / np.linalg.norm(values, axis=1, keepdims=True)
+    values[-1] *= 1000
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, embedding array<float>")
+    params = GraphParams(degree=16, orders=4, leaf=100, beam=60)
+    found = search_neighbours(vectors, (F.col("vec_id") % 50 == 0), k=10, params=params)
+    assert _recall(values, found, 10) >= 0.9
+
+
 def test_mixture_reaches_target_weights(spark, documents, nothing):
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.lit("own").alias("copy"),
                                       F.when(F.col("id") % 10 == 0, "small").otherwise("large").alias("source"))
