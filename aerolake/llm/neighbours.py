@@ -25,23 +25,23 @@ class GraphParams:
     """Size of the graph and effort of building and searching it.
 
     ``degree`` links leave each vector; ``orders`` random orders give the first
-    graph, in leaves of ``leaf`` vectors; ``rounds`` of NN-descent improve it, in which
-    a vector learns of at most ``introduced`` others in each group that it belongs to.
+    graph, in leaves of ``leaf`` vectors. Rounds of NN-descent improve it, in which a
+    vector learns of at most ``introduced`` others in each group that it belongs to,
+    until a round changes no more than the share ``settled`` of all links.
     In the finished graph its ``back`` closest vectors link to it in turn.
     A query keeps its ``beam`` best vectors and looks at the neighbours of the best
-    ``expand`` new ones in each of at most ``hops`` steps.
+    ``expand`` new ones in each step, until it has looked at those of its whole beam.
     """
 
     degree: int = 32
     orders: int = 20
     leaf: int = 1024
-    rounds: int = 2
+    settled: float = 0.01
     introduced: int = 16
     group: int = 64
     back: int = 4
     beam: int = 100
     expand: int = 30
-    hops: int = 4
     seed: int = 29
 
 
@@ -192,7 +192,8 @@ def neighbour_graph(nodes: DataFrame, dims: int, p: GraphParams, scratch: Scratc
               .repartitionByRange(*place).sortWithinPartitions(*place).select("order", "id", "vector")
               .mapInArrow(_leaf_links(p), _LINKS))
     graph = scratch.table(_merged(leaves, p))
-    for _ in range(p.rounds):
+    changed = 1.0
+    while changed > p.settled:
         link = graph.select(F.col("id").alias("of"), F.explode("links").alias("to"))
         followers = link.groupBy("to").agg(F.ceil(F.count("of") / p.group).alias("parts"))
         # A vector that very many link to meets its followers in several groups.
@@ -205,7 +206,11 @@ def neighbour_graph(nodes: DataFrame, dims: int, p: GraphParams, scratch: Scratc
         groups = own.unionByName(back).distinct().join(coded.select("id", "vector").join(worst, "id"), "id")
         introduced = (groups.repartition("center", "part").sortWithinPartitions("center", "part")
                       .select("center", "part", "id", "vector", "least").mapInArrow(_introduce(p), _LINKS))
-        graph = scratch.table(_merged(introduced.unionByName(graph), p))
+        better = scratch.table(_merged(introduced.unionByName(graph), p))
+        fresh = F.size(F.array_except("links", F.coalesce("old", F.array().cast("array<long>"))))
+        changed = (better.join(graph.select("id", F.col("links").alias("old")), "id", "left")
+                   .agg(F.sum(fresh) / F.sum(F.size("links"))).first()[0]) or 0.0
+        graph = better
     # A vector that nobody links to is reached from the ones that it finds closest.
     link = graph.select("id", F.explode("links").alias("to"))
     back = graph.select(F.explode(F.slice("links", 1, p.back)).alias("id"), F.col("id").alias("to"))
@@ -229,15 +234,16 @@ def _walk(queries: DataFrame, graph: DataFrame, packed: DataFrame, p: GraphParam
                         F.lit(True).alias("new"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     next_best = Window.partitionBy("query_id", "new").orderBy(F.desc("score"), "id")
-    for _ in range(p.hops):
+    while beam.where("new").head(1):
         beam = scratch.table(beam.withColumn("now", F.col("new") & (F.row_number().over(next_best) <= p.expand)))
         step = (beam.where("now").join(graph, "id").select("query_id", F.col("to").alias("id")).distinct()
                 .join(beam.select("query_id", "id"), ["query_id", "id"], "left_anti"))
         reached = (step.join(packed, "id").join(asked, "query_id").select("query_id", "id", "query", "vector")
                    .mapInArrow(_score_pairs, "query_id long, id long, score float").withColumn("new", F.lit(True)))
-        beam = (beam.select("query_id", "id", "score", (F.col("new") & ~F.col("now")).alias("new"))
-                .unionByName(reached).withColumn("rank", F.row_number().over(best))
-                .where(F.col("rank") <= p.beam).drop("rank"))
+        beam = scratch.table(
+            beam.select("query_id", "id", "score", (F.col("new") & ~F.col("now")).alias("new"))
+            .unionByName(reached).withColumn("rank", F.row_number().over(best))
+            .where(F.col("rank") <= p.beam).drop("rank"))
     return beam.select("query_id", "id")
 
 

@@ -106,6 +106,14 @@ def test_neighbour_search_beside_a_very_long_vector(spark):
     assert _recall(values, found, 10) >= 0.9
 
 
+def test_neighbour_search_goes_on_until_it_settles(spark):
+    values, vectors = _vectors(spark, 1500, 16)
+    # Few vectors are looked at in a step, so a search needs many steps.
+    params = GraphParams(degree=16, orders=2, leaf=50, beam=60, expand=6)
+    found = search_neighbours(vectors, F.col("vec_id") % 50 == 0, k=10, params=params)
+    assert _recall(values, found, 10) >= 0.95
+
+
 def test_mixture_reaches_target_weights(spark, documents, nothing):
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.lit("own").alias("copy"),
                                       F.when(F.col("id") % 10 == 0, "small").otherwise("large").alias("source"))
