@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.llm.byte_bpe import Vocabulary, decode_ids, encode_texts
+from aerolake.llm.collocations import collocations
 from aerolake.llm.language import identify_languages
 from aerolake.llm.licences import scan_licences
 from aerolake.llm.mixing import mix_sources
@@ -92,3 +93,8 @@ def token_file_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     path = Scratch(spark).new_path()
     write_token_files(_table(spark, source_dir, "documents"), path)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each language, the 2000 phrases whose words occur together most beyond chance."""
+    return collocations(_table(spark, source_dir, "documents"))
