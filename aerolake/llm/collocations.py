@@ -27,7 +27,7 @@ _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[65:91] += 32
 _PLAIN[[*b".,;:!?", *range(0x0A, 0x0E)]] = 0x0A
 _LINE_END = 0x0A
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
