@@ -72,7 +72,11 @@ TRAINING_RUNS = _struct(
 DELAY_PREDICTIONS = _struct(
     "flight_id bigint, prediction_delay_probability double, predicted_delay_minutes double, model_version string")
 
+# Weather requests that got no reply.
+WEATHER_FAILURES = _struct("failure_id bigint, airport_code string, date_key int, error string, failed_at timestamp")
+
 INPUTS: dict[str, T.StructType] = {
+    "weather_failures": WEATHER_FAILURES,
     "flight_legs": FLIGHT_LEGS,
     "airports": AIRPORTS,
     "carriers": CARRIERS,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake import schemas
+from aerolake.streaming.landing import path_exists
 
 
 def input_path(source_dir: str, name: str) -> str:
@@ -26,9 +27,15 @@ def read_input(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def input_stream(spark: SparkSession, source_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one input table as a file stream: files that appear later are new data."""
+    """Read one input table as a file stream: files that appear later are new data.
+
+    Of a table that another stream has landed, only its committed files are read.
+    """
     reader = spark.readStream.schema(schemas.INPUTS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    landed = input_path(source_dir, name)
+    if path_exists(spark, f"{landed}/_spark_metadata"):
+        return reader.parquet(landed)
     # A glob path lets a single-file table act as a stream source.
     return reader.parquet(f"{source_dir.rstrip('/')}/{name}*.parquet")

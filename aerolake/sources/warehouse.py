@@ -31,14 +31,22 @@ class Warehouse:
         df.write.parquet(path)
         return path
 
-    def current(self, layer: str, table: str) -> str:
-        """The newest version that was written to its end."""
+    def _versions(self, layer: str, table: str) -> list[str]:
+        """The folders of all versions that were written to their end."""
         jvm = self.spark.sparkContext._jvm
         pattern = jvm.org.apache.hadoop.fs.Path(f"{self.path(layer, table)}/*/_SUCCESS")
         files = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-        if not files:
+        return [file.getPath().getParent().toString() for file in files or []]
+
+    def exists(self, layer: str, table: str) -> bool:
+        return bool(self._versions(layer, table))
+
+    def current(self, layer: str, table: str) -> str:
+        """The newest version that was written to its end."""
+        versions = self._versions(layer, table)
+        if not versions:
             raise FileNotFoundError(f"{self.path(layer, table)} holds no complete version")
-        return max(file.getPath().getParent().toString() for file in files)
+        return max(versions)
 
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.current(layer, table))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.streaming import events as E
-from aerolake.streaming.landing import _fs_exists, remove_folder
+from aerolake.streaming.landing import path_exists, remove_folder
 
 
 def first_copies(batch: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def make_batch_writer(spark: SparkSession, output: str, state: str, horizon_seco
             if bounds["lo"] is None:
                 return
             fresh = firsts.withColumn("replaces", F.lit(None).cast("timestamp"))
-            if _fs_exists(spark, state):
+            if path_exists(spark, state):
                 seen = (spark.read.parquet(state)
                         .where((F.col("batch_id") < batch_id)
                                & F.col("timestamp").between(F.lit(bounds["lo"]) - horizon, F.lit(bounds["hi"]) + horizon))

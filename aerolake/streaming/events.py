@@ -50,8 +50,8 @@ def decode_flat_bookings(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
                       F.col("timestamp").alias("ingestion_timestamp"), *keep)
 
 
-def decode_nested_bookings(raw: DataFrame) -> DataFrame:
-    """The nested booking event flattened to the nine bronze columns."""
+def decode_nested_bookings(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The nested booking event flattened to the nine bronze columns, its weather and those named in ``keep``."""
     ev = parse_json("value", schemas.NESTED_EVENT)
     info = ev.getField("flight_info")
     return raw.select(
@@ -65,6 +65,7 @@ def decode_nested_bookings(raw: DataFrame) -> DataFrame:
         ev.getField("passenger").getField("id").alias("passenger_id"),
         ev.getField("price").alias("ticket_price"),
         ev.getField("weather").alias("weather_condition"),
+        *keep,
     )
 
 
@@ -77,8 +78,8 @@ def bronze_nested_bookings(raw: DataFrame) -> DataFrame:
     return decode_nested_bookings(raw).select(*BRONZE_NESTED_COLUMNS)
 
 
-def silver_bookings(parsed: DataFrame) -> DataFrame:
-    """Normalized airport codes, required price and flight, UTC ingest date parts."""
+def silver_bookings(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Normalized airport codes, required price and flight, UTC ingest date parts; ``keep`` names further columns."""
     return (parsed.where(F.col("ticket_price").isNotNull() & F.col("flight_id").isNotNull())
             .select("ticket_id", "ticket_price", "weather_condition", "flight_id",
                     C.normalize_code("origin_airport").alias("origin_airport_code"),
@@ -87,7 +88,7 @@ def silver_bookings(parsed: DataFrame) -> DataFrame:
                     C.utc_date_part("kafka_ingest_time", "year").alias("ingest_year"),
                     C.utc_date_part("kafka_ingest_time", "month").alias("ingest_month"),
                     C.utc_date_part("kafka_ingest_time", "day").alias("ingest_day"),
-                    F.lit("SILVER").alias("data_layer")))
+                    F.lit("SILVER").alias("data_layer"), *keep))
 
 
 def quarantine_reason(value: Column | str = "value") -> Column:
@@ -152,7 +153,8 @@ def carrier_month_passengers(raw_flat: DataFrame) -> DataFrame:
     ev = parse_json("value", schemas.FLAT_EVENT)
     month = F.trunc(F.to_date(F.to_utc_timestamp(F.col("timestamp"), F.current_timezone())), "month")
     passengers = F.hll_sketch_estimate(F.hll_sketch_agg("passenger_id", F.lit(14)))
-    return (raw_flat.select(ev.getField("carrier_name").alias("carrier_name"), month.alias("broker_month"),
+    carrier = _text_fields(ev, "value", ["carrier_name"])["carrier_name"]
+    return (raw_flat.select(carrier.alias("carrier_name"), month.alias("broker_month"),
                             ev.getField("passenger_id").alias("passenger_id"))
             .groupBy("carrier_name", "broker_month")
             .agg(F.count(F.lit(1)).alias("events"),

@@ -8,7 +8,7 @@ import math
 import duckdb
 
 TABLES = ["flight_legs", "airports", "carriers", "weather_replies", "passengers", "tickets",
-          "payments", "bookings", "booking_events", "training_runs", "delay_predictions"]
+          "payments", "bookings", "booking_events", "training_runs", "delay_predictions", "weather_failures"]
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
