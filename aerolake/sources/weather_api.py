@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,3 +77,100 @@ def http_transport(url: str, params: dict, timeout_seconds: float) -> tuple[int,
         return err.code, None
     except (OSError, http.client.HTTPException):  # also a connection that breaks off within the body
         return 0, None
+
+
+# ---- fetching until a reply comes ---------------------------------------------------------
+
+class TransportError(Exception):
+    """A request got no reply."""
+
+
+# open_request(request) -> call; each call() is one attempt and returns the reply's fields
+# (request_id, status_code, body, fetched_at), raises TransportError, or returns None to give up.
+Call = Callable[[], dict | None]
+
+FETCH_SCHEMA = ("airport_code string, date_key int, transport_errors bigint, errors array<string>, "
+                "request_id bigint, status_code int, body string, fetched_at timestamp")
+_FETCHED = pa.schema([
+    ("airport_code", pa.string()), ("date_key", pa.int32()), ("transport_errors", pa.int64()),
+    ("errors", pa.list_(pa.string())), ("request_id", pa.int64()), ("status_code", pa.int32()), ("body", pa.string()),
+    ("fetched_at", pa.timestamp("us", tz="UTC"))])
+
+
+def _attempts(request: dict, open_request: Callable[[dict], Call], max_errors: int | None) -> dict:
+    """Call until a reply comes, the transport gives up, or ``max_errors`` calls have failed."""
+    call, errors, reply = open_request(request), [], None
+    while max_errors is None or len(errors) < max_errors:
+        try:
+            reply = call()
+            break
+        except TransportError as error:
+            errors.append(str(error))
+    return {"airport_code": request["airport_code"], "date_key": request["date_key"],
+            "transport_errors": len(errors), "errors": errors, **(reply or {})}
+
+
+def fetch_until_reply(requests: DataFrame, open_request: Callable[[dict], Call], max_errors: int | None = 3,
+                      partitions: int = 8) -> DataFrame:
+    """One row per request with its raw reply, whatever its status or body, and the errors met before it.
+
+    A request that never got a reply keeps its row, with null reply fields, so no
+    failure ends the job or loses a request. ``requests`` needs ``airport_code`` and
+    ``date_key``; ``open_request`` gets all its columns and must be importable on
+    executors. At most ``partitions`` requests run at a time.
+    """
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                rows = [_attempts(r, open_request, max_errors) for r in batch.slice(start, 256).to_pylist()]
+                yield pa.RecordBatch.from_pylist(rows, schema=_FETCHED)
+    return requests.repartition(partitions, "airport_code", "date_key").mapInArrow(fetch, FETCH_SCHEMA)
+
+
+def http_request(url: str, timeout_seconds: float = 10.0, transport: Transport = http_transport) -> Callable[[dict], Call]:
+    """Opens requests of a weather plan (with coordinates) against the service at ``url``."""
+    def open_request(request: dict) -> Call:
+        def call() -> dict | None:
+            if request["latitude"] is None or request["longitude"] is None:
+                return None
+            day = str(request["date_key"])
+            status, body = transport(url, archive_params(f"{day[:4]}-{day[4:6]}-{day[6:]}", request["latitude"],
+                                                         request["longitude"]), timeout_seconds)
+            if not status:
+                raise TransportError("no reply")
+            return {"request_id": request.get("date_id"), "status_code": status, "body": body,
+                    "fetched_at": pd.Timestamp.now(tz="UTC").to_pydatetime()}
+        return call
+    return open_request
+
+
+def recorded_requests(replies: DataFrame, failures: DataFrame) -> DataFrame:
+    """Each airport and day that was ever asked for, with its ``record``: failures and replies in time order.
+
+    At equal times failures come first, then the smaller id. A record is as long as one
+    airport-day was tried, so it fits in a row.
+    """
+    none = F.lit(None)
+    failed = failures.select("airport_code", "date_key", F.struct(
+        F.col("failed_at").alias("at"), F.lit(0).alias("answered"), F.col("failure_id").alias("id"), "error",
+        none.cast("int").alias("status_code"), none.cast("string").alias("body")).alias("event"))
+    answered = replies.select("airport_code", "date_key", F.struct(
+        F.col("fetched_at").alias("at"), F.lit(1).alias("answered"), F.col("request_id").alias("id"),
+        none.cast("string").alias("error"), "status_code", "body").alias("event"))
+    return failed.unionByName(answered).groupBy("airport_code", "date_key").agg(
+        F.array_sort(F.collect_list("event")).alias("record"))
+
+
+def play_back(request: dict) -> Call:
+    """Answers a recorded request as it was answered then: each call gives the next event of its record."""
+    events = iter(request["record"] or [])
+
+    def call() -> dict | None:
+        event = next(events, None)
+        if event is None:
+            return None
+        if not event["answered"]:
+            raise TransportError(event["error"] or "unknown")
+        return {"request_id": event["id"], "status_code": event["status_code"], "body": event["body"],
+                "fetched_at": event["at"]}
+    return call

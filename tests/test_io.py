@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerolake.plans import io, star
+from aerolake.plans.common import warehouse_for
 from aerolake.sources import catalog, files, jdbc
 
 
@@ -79,3 +80,57 @@ def test_catalog_publish_counts(spark, data_root):
     assert counts["dim_date"] == 365 and counts["dim_airport"] == raw["airports"]
     listed = star.catalog_table_listing(spark, source)
     assert {r["table_name"] for r in listed.collect()} == set(star.GOLD_TABLES)
+
+
+def test_publish_again_with_a_renamed_column(spark, scratch_dir):
+    one = spark.createDataFrame([(1, "a")], "id int, old string")
+    for rows in (one, one.withColumnRenamed("old", "new"), one.selectExpr("id", "'b' AS new")):
+        catalog.publish(spark, {"renamed": lambda: rows}, "pubtest", f"{scratch_dir}/cat")
+        assert spark.table("pubtest.renamed").columns == rows.columns
+        assert spark.table("pubtest.renamed").collect() == rows.collect()
+
+
+def test_database_tables_reach_the_catalog_unchanged(spark, data_root):
+    source, conn = f"{data_root}/odd", jdbc.embedded_derby("publish_odd")
+    io.load_database(spark, source, conn)
+    for _ in range(2):
+        counts = io.warehouse_catalog_publish(spark, source, "from_database", conn).collect()
+        assert sorted(r.table_name for r in counts) == sorted(star.GOLD_TABLES)
+        assert all(r.warehouse_rows == r.catalog_rows for r in counts)
+    wh = warehouse_for(spark, source)
+    for name in star.GOLD_TABLES:
+        gold, published = wh.read("gold", name), spark.table(f"from_database.{name}")
+        assert published.columns == gold.columns
+        assert sorted(published.collect(), key=_key) == sorted(gold.collect(), key=_key)
+
+
+def test_missing_database_table_is_named_after_all_are_tried(spark, data_root):
+    conn = jdbc.embedded_derby("publish_part")
+    jdbc.table_sink(spark.createDataFrame([(1,)], "id int"), conn, "gold_fact_booking")
+    with pytest.raises(catalog.PublishError, match="(?s)dim_airport.*dim_weather"):
+        io.warehouse_catalog_publish(spark, f"{data_root}/odd", "from_part", conn)
+    assert spark.table("from_part.fact_booking").count() == 1
+
+
+@pytest.mark.parametrize("keys", [
+    [0] * 500 + list(range(1, 300)), [7] * 40, [1, 1, 2, None, None], list(range(-50, 50)) * 3 + [3] * 90 + [4] * 90 + [10**12], []])
+def test_balanced_slices_read_every_row_once(spark, keys):
+    conn = jdbc.embedded_derby("balanced")
+    rows = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k bigint, i int")
+    jdbc.table_sink(rows, conn, "T_BALANCED")
+    read = jdbc.balanced_scan(spark, conn, "T_BALANCED", "k", 8)
+    assert sorted(read.collect(), key=_key) == sorted(rows.collect(), key=_key)
+    parts = [part for part in read.rdd.glom().collect() if part]
+    assert len(parts) <= 8
+    for part in parts:
+        assert len({r.k for r in part}) == 1 or len(part) <= 2 * max(1, len(keys) / 8) + keys.count(None)
+
+
+def test_booking_slices_account_for_all_rows(spark, data_root):
+    source = f"{data_root}/sf0.01"
+    slices = io.warehouse_balanced_slices(spark, source).collect()
+    bookings = spark.read.parquet(f"{source}/bookings.parquet").agg(F.count("id"), F.sum("netsalesamount")).first()
+    assert (sum(r.row_count for r in slices), sum(r.net_sales_total for r in slices)) == tuple(bookings)
+    assert [r.slice for r in slices] == list(range(1, len(slices) + 1)) and len(slices) <= 16
+    assert all(a.highest_key < b.lowest_key for a, b in zip(slices, slices[1:]))
+    assert all(r.row_count <= bookings[0] / 8 or r.lowest_key == r.highest_key for r in slices)
