@@ -17,16 +17,15 @@ class DuplicateVersionError(RuntimeError):
     """The version is already in the training log."""
 
 
-def utc_minute(clock: dt.datetime | None = None) -> dt.datetime:
-    """The given time, or now, in UTC and cut to the minute; a time without a zone is UTC."""
+def utc_time(clock: dt.datetime | None = None) -> dt.datetime:
+    """The given time, or now, in UTC; a time without a zone is UTC."""
     clock = clock or dt.datetime.now(dt.timezone.utc)
-    clock = clock.replace(tzinfo=dt.timezone.utc) if clock.tzinfo is None else clock.astimezone(dt.timezone.utc)
-    return clock.replace(second=0, microsecond=0)
+    return clock.replace(tzinfo=dt.timezone.utc) if clock.tzinfo is None else clock.astimezone(dt.timezone.utc)
 
 
 def version_of(clock: dt.datetime) -> str:
     """v plus the UTC time as yyyyMMdd_HHmm."""
-    return "v" + utc_minute(clock).strftime("%Y%m%d_%H%M")
+    return "v" + utc_time(clock).strftime("%Y%m%d_%H%M")
 
 
 def latest_model(log: DataFrame) -> DataFrame:
@@ -77,7 +76,7 @@ class ModelRegistry:
         if self.has_version(version):
             raise DuplicateVersionError(f"{version} is already in the training log")
         row = self.spark.createDataFrame(
-            [(version, float(accuracy), float(mae), utc_minute(clock))],
+            [(version, float(accuracy), float(mae), utc_time(clock))],
             "model_version string, accuracy double, mae double, training_timestamp timestamp")
         row.write.mode("append").parquet(self.log_path)
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake import schemas
@@ -21,10 +24,13 @@ GOLD_FLIGHT_COLUMNS = [
 ]
 
 
+# What names a scheduled flight; a few flights share it.
+FLIGHT_KEY = ["year", "month", "day", "carrier_code", "flight_number", "origin_airport", "scheduled_departure"]
+
+
 def flight_order(bronze: DataFrame) -> list:
     """Total order of flights: date, carrier, number, origin, departure, then the rest."""
-    leading = ["year", "month", "day", "carrier_code", "flight_number", "origin_airport",
-               "scheduled_departure"]
+    leading = FLIGHT_KEY
     raw = ["carrier_code" if f.name == "AIRLINE" else f.name.lower()
            for f in schemas.FLIGHT_LEGS.fields]
     rest = [c for c in raw if c not in leading]
@@ -38,6 +44,30 @@ def number_flights(bronze: DataFrame) -> DataFrame:
     return dense_id(bronze, flight_order(bronze), blocks)
 
 
+def keep_flight_ids(delivered: DataFrame, given: DataFrame | None, last_id: int) -> DataFrame:
+    """Bronze flights with ids that last: a flight that was delivered before keeps its id.
+
+    ``given`` maps each natural key, with ``nth`` among the flights that share it, to an
+    id. Flights that it lacks take the ids after ``last_id``, without gaps, in flight order.
+    Returns the flights with ``nth`` and ``id``.
+    """
+    nth = F.row_number().over(Window.partitionBy(*FLIGHT_KEY).orderBy(*flight_order(delivered)))
+    flights = delivered.withColumn("nth", nth)
+    if given is None:
+        return number_flights(flights).withColumn("id", F.col("id") + last_id)
+    key = [*FLIGHT_KEY, "nth"]
+    before = given.select(F.col("id"), *[F.col(c).alias(f"_{c}") for c in key])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key])
+    known = flights.join(before, same).select(*flights.columns, "id")
+    fresh = number_flights(flights.join(before, same, "left_anti")).withColumn("id", F.col("id") + last_id)
+    return known.unionByName(fresh)
+
+
+def first_of_repeats(numbered: DataFrame) -> DataFrame:
+    """Numbered bronze flights without exact repeats, each under its smallest id."""
+    return numbered.groupBy(*[c for c in numbered.columns if c != "id"]).agg(F.min("id").alias("id"))
+
+
 def conform_flight(bronze: DataFrame, year: int = 2015, numbered: bool = True) -> DataFrame:
     """Gold flights: dense id, day-of-year key, zero-filled measures, boolean flags.
 

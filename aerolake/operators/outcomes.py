@@ -50,15 +50,38 @@ def model_drift(history: DataFrame, training_log: DataFrame) -> DataFrame:
 
 
 def aircraft_rotations(gold_flights: DataFrame) -> DataFrame:
-    """Each flown flight with the flight that its aircraft made before.
-
-    Exact repeats of a flight count once, under the smallest id.
-    """
-    values = [c for c in gold_flights.columns if c != "id"]
-    flown = (completed_flights(gold_flights).groupBy(*values).agg(F.min("id").alias("id"))
-             .withColumn("tail_number", F.btrim("tail_number")).where("tail_number <> ''"))
+    """Each flown flight with the flight that its aircraft made before."""
+    flown = completed_flights(gold_flights).withColumn("tail_number", F.btrim("tail_number")).where("tail_number <> ''")
     chain = Window.partitionBy("tail_number").orderBy("year", "month", "day", "scheduled_departure", "id")
     return flown.select(
         F.col("id").alias("flight_id"), "tail_number", "carrier_name", "departure_delay",
         F.lag("id").over(chain).alias("previous_flight_id"), F.lag("arrival_delay").over(chain).alias("inbound_delay"),
         (F.lag("destination_airport").over(chain) == F.col("origin_airport")).alias("station_match"))
+
+
+def score_calibration(history: DataFrame, parts: int = 10, cells: int = 4096) -> DataFrame:
+    """Per model version and tenth of its scores: how many of the flights were really delayed.
+
+    ``history`` is that of :func:`prediction_history`; only flights with a known outcome
+    count. A row's tenth follows from the share of the version's rows with a strictly
+    smaller probability, so equal ones are never split. Equal probabilities are folded first,
+    then ranked within ``cells`` ranges of probability, each of which starts after the rows
+    of lower ones; so no version is ranked in one task.
+    """
+    p = F.col("prediction_delay_probability")
+    cell = F.when(F.isnan(p), cells + 1).otherwise(F.floor(F.greatest(F.lit(0.0), F.least(F.lit(1.0), p)) * cells))
+    folded = (history.where("is_delayed IS NOT NULL").groupBy("model_version", p.alias("p"), cell.cast("int").alias("cell"))
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("is_delayed").alias("late")))
+    lower = Window.partitionBy("version").orderBy("cell_of").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (folded.groupBy(F.col("model_version").alias("version"), F.col("cell").alias("cell_of")).agg(F.sum("n").alias("rows"))
+              .select("version", "cell_of", F.coalesce(F.sum("rows").over(lower), F.lit(0)).alias("before"),
+                      F.sum("rows").over(Window.partitionBy("version")).alias("total")))
+    smaller = Window.partitionBy("model_version", "cell").orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
+    rank = F.col("before") + F.coalesce(F.col("within"), F.lit(0))
+    ranked = (folded.withColumn("within", F.sum("n").over(smaller))
+              .join(starts, F.col("model_version").eqNullSafe(F.col("version")) & F.col("cell").eqNullSafe(F.col("cell_of")))
+              .withColumn("decile", (F.floor(rank * parts / F.col("total")) + 1).cast("int")))
+    return ranked.groupBy("model_version", "decile").agg(
+        F.sum("n").alias("predictions"), F.sum("late").alias("delayed"), (F.sum("late") / F.sum("n")).alias("delayed_share"),
+        (F.sum(F.col("p") * F.col("n")) / F.sum("n")).alias("mean_probability"),
+        F.min("p").alias("lowest_probability"), F.max("p").alias("highest_probability"))

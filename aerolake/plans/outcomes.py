@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.operators import outcomes as O
 from aerolake.plans.common import Inputs
-from aerolake.plans.star import GOLD_FLIGHTS_CTE, gold_flight_rows
+from aerolake.plans.star import GOLD_FLIGHTS_CTE, gold_flight_rows, gold_flights_once
 
 
 def disrupted_booking_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -24,9 +24,14 @@ def delay_model_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return O.model_drift(flight_delay_prediction_history(spark, source_dir), Inputs(spark, source_dir).training_runs)
 
 
+def delay_score_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether the models' delay probabilities can be trusted: the share really delayed in each tenth of the scores."""
+    return O.score_calibration(flight_delay_prediction_history(spark, source_dir))
+
+
 def aircraft_rotation_links(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each flight with its aircraft's previous one, to follow lateness from leg to leg."""
-    return O.aircraft_rotations(gold_flight_rows(spark, source_dir))
+    return O.aircraft_rotations(gold_flights_once(spark, source_dir))
 
 
 # ---- reference SQL (DuckDB dialect), used to test the jobs ------------------------------
@@ -62,9 +67,20 @@ SELECT h.model_version, count(*) AS predictions, count(h.is_delayed) AS judged,
 FROM history h LEFT JOIN logged l ON h.model_version = l.model_version GROUP BY h.model_version
 """
 
+SCORE_CALIBRATION_SQL = "WITH " + _HISTORY_CTE + """,
+ranked AS (
+  SELECT *, prediction_delay_probability AS p, 1 + (10 * (rank() OVER (PARTITION BY model_version ORDER BY prediction_delay_probability) - 1))
+    // count(*) OVER (PARTITION BY model_version) AS decile
+  FROM history WHERE is_delayed IS NOT NULL)
+SELECT model_version, CAST(decile AS INTEGER) AS decile, count(*) AS predictions, CAST(sum(is_delayed) AS BIGINT) AS delayed,
+  sum(is_delayed) / count(*) AS delayed_share, avg(p) AS mean_probability, min(p) AS lowest_probability, max(p) AS highest_probability
+FROM ranked GROUP BY ALL
+"""
+
 AIRCRAFT_ROTATION_SQL = "WITH " + GOLD_FLIGHTS_CTE + """,
 flown AS (
-  SELECT min(id) AS id, COLUMNS(* EXCLUDE (id)) FROM gold_flights WHERE NOT cancelled AND NOT diverted GROUP BY ALL),
+  SELECT * FROM gold_flights WHERE NOT cancelled AND NOT diverted AND id IN (
+    SELECT id FROM (SELECT min(id) AS id, COLUMNS(* EXCLUDE (id)) FROM numbered GROUP BY ALL))),
 tailed AS (SELECT * REPLACE (trim(tail_number) AS tail_number) FROM flown WHERE trim(tail_number) <> '')
 SELECT id AS flight_id, tail_number, carrier_name, departure_delay, lag(id) OVER w AS previous_flight_id,
   lag(arrival_delay) OVER w AS inbound_delay, lag(destination_airport) OVER w = origin_airport AS station_match

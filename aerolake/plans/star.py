@@ -12,6 +12,7 @@ from aerolake.operators import conform as K
 from aerolake.operators import weather as W
 from aerolake.plans.common import Inputs, warehouse_for
 from aerolake.sources import catalog
+from aerolake.sources.warehouse import Warehouse
 
 GOLD_TABLES = ["dim_airport", "dim_flight", "dim_date", "dim_passenger", "dim_payment",
                "dim_ticket", "dim_weather", "fact_booking"]
@@ -28,6 +29,11 @@ def gold_flight_rows(spark: SparkSession, source_dir: str, seed: int = 42, numbe
     return K.conform_flight(bronze_flight_rows(spark, source_dir, seed), numbered=numbered)
 
 
+def gold_flights_once(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold flights without exact repeats of a raw row."""
+    return K.conform_flight(K.first_of_repeats(K.number_flights(bronze_flight_rows(spark, source_dir))), numbered=False)
+
+
 def bronze_weather_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return W.bronze_weather(Inputs(spark, source_dir).weather_replies)
 
@@ -79,6 +85,40 @@ def flight_dim_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.write_silver_and_gold(gold_flight_rows(spark, source_dir), "dim_flight")
 
 
+def add_flight_delivery(spark: SparkSession, warehouse: str, flight_legs: DataFrame, carriers: DataFrame,
+                        seed: int = 42) -> None:
+    """Add a delivery of whole months to the gold flights in ``warehouse``, without changing an id given earlier.
+
+    A month that was delivered before is replaced; its flights keep their ids. Gold flights
+    and given ids are stored by month, so a load reads and writes only the months it brings.
+    The ids are stored first: a load that fails after that gives the same ones when it runs again.
+    """
+    wh = Warehouse(spark, warehouse)
+    delivered = B.bronze_flights(flight_legs, carriers, seed)
+    months = {f"{r.year:04d}-{r.month:02d}": (F.col("year") == r.year) & (F.col("month") == r.month)
+              for r in delivered.select("year", "month").distinct().collect()}
+    ids = wh.read_parts("keys", "flight")
+    last_id = ids.agg(F.max("id")).first()[0] if ids else 0
+    given = wh.read_parts("keys", "flight", only=list(months))
+    wh.write(K.keep_flight_ids(delivered, given, last_id), "silver", "flight_delivery")
+    numbered = wh.read("silver", "flight_delivery")
+    for month, of_month in months.items():
+        now = numbered.where(of_month).select(*K.FLIGHT_KEY, "nth", "id")
+        before = wh.read_parts("keys", "flight", only=[month])
+        # Ids of flights that a new delivery leaves out stay taken.
+        wh.write(now.unionByName(before).distinct() if before else now, "keys", f"flight/{month}")
+    for month, of_month in months.items():
+        wh.write(K.conform_flight(numbered.where(of_month), numbered=False), "gold", f"flight_by_month/{month}")
+
+
+def delivered_flights(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The gold flights of all deliveries so far."""
+    flights = Warehouse(spark, warehouse).read_parts("gold", "flight_by_month")
+    if flights is None:
+        raise FileNotFoundError(f"{warehouse} holds no delivery of flights")
+    return flights
+
+
 def airport_dim_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver and gold airport dimension with coordinates as text."""
     wh = warehouse_for(spark, source_dir)

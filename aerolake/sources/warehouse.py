@@ -59,3 +59,12 @@ class Warehouse:
         """
         silver = self.write(df, "silver", table)
         return self.spark.read.parquet(self.write(self.spark.read.parquet(silver), "gold", table))
+
+    def parts(self, layer: str, table: str) -> list[str]:
+        """Names of the parts of a table that is stored in parts, each written like a table of its own."""
+        return sorted({path.split("/")[-2] for path in self._versions(layer, f"{table}/*")})
+
+    def read_parts(self, layer: str, table: str, only: list[str] | None = None) -> DataFrame | None:
+        """All parts of a table, or those named; null if there are none."""
+        names = [part for part in self.parts(layer, table) if only is None or part in only]
+        return self.spark.read.parquet(*[self.current(layer, f"{table}/{part}") for part in names]) if names else None

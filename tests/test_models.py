@@ -100,6 +100,9 @@ def test_log_append_refuses_duplicate(spark, data_root, scratch_dir):
     with pytest.raises(DuplicateVersionError):
         registry.append("v20300101_0000", 0.6, 2.0, dt.datetime(2030, 1, 1))
     assert registry.read_log().count() == before + 1
+    registry.append("v20290605_0405", 0.5, 1.0, dt.datetime(2029, 6, 5, 4, 5, 6, 789))
+    logged = registry.read_log().where("model_version = 'v20290605_0405'")
+    assert logged.select(F.date_format("training_timestamp", "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0] == "2029-06-05 04:05:06.000789"
     assert latest_model(registry.read_log()).first()["model_version"] == "v20300101_0000"
 
 
