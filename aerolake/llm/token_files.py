@@ -31,7 +31,8 @@ from aerolake.llm import words as W
 BLOCK = 4096
 CHUNK_IDS = 1 << 22
 
-_TOTAL = 1 << 26
+_TOTAL_BITS = 26
+_TOTAL = 1 << _TOTAL_BITS
 _CONTEXTS = 4096
 # The largest shares that the guesses of order 2 and order 1 can earn.
 _MOST = _TOTAL // 4 * 3, _TOTAL // 8
@@ -45,25 +46,32 @@ class _Model:
         self.row = np.arange(blocks)
         self.after_one = np.zeros((blocks, _CONTEXTS), np.int32)
         self.after_two = np.zeros((blocks, _CONTEXTS), np.int32)
-        # Cumulative counts of the id ranges, each beginning with 1.
-        self.counts = np.tile(np.arange(ranges + 1, dtype=np.int32), (blocks, 1))
-        self.upper = np.arange(ranges + 1)
+        # Cumulative counts of the id ranges, each beginning with 1, on two levels: over groups
+        # of 16 ranges, and over the ranges of each group. So an id changes few of them.
+        groups = -(-ranges // 16)
+        self.groups = np.tile(np.arange(0, 16 * groups + 1, 16, dtype=np.int32), (blocks, 1))
+        self.ranges = np.tile(np.arange(17, dtype=np.int32), (blocks * groups, 1))
+        self.first_group = self.row * groups
+        # What one more id adds to the counts, for each group and each range that it can be in.
+        self.after_group, self.after_range = (
+            (np.arange(n + 1) > np.arange(n)[:, None]).astype(np.int32) for n in (groups, 16))
         self.trust = np.full((2, blocks), _TOTAL >> 6)
         self.last, self.before = np.zeros(blocks, np.int64), np.zeros(blocks, np.int64)
 
     def predict(self) -> None:
-        self.one = self.last * 40503 % _CONTEXTS
-        self.two = (self.last * 40503 + self.before * 9973 + 7) % _CONTEXTS
+        self.one = self.last * 40503 & _CONTEXTS - 1
+        self.two = self.last * 40503 + self.before * 9973 + 7 & _CONTEXTS - 1
         self.guess = self.after_two[self.row, self.two], self.after_one[self.row, self.one]
         # The rest of the interval after both guesses belongs to the counted ranges.
         self.rest = self.trust[0] + self.trust[1]
-        self.unit = (_TOTAL - self.rest) // (self.counts[:, -1].astype(np.int64) * 256)
+        self.unit = (_TOTAL - self.rest) // (self.groups[:, -1].astype(np.int64) * 256)
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and width of each id's share of the interval."""
-        high = ids >> 8
-        low = self.counts[self.row, high].astype(np.int64)
-        n = self.counts[self.row, high + 1] - low
+        group, place = self.first_group + (ids >> 12), ids >> 8 & 15
+        within = self.ranges[group, place]
+        low = (self.groups[self.row, ids >> 12] + within).astype(np.int64)
+        n = self.ranges[group, place + 1] - within
         start = self.rest + (low * 256 + (ids & 255) * n) * self.unit
         width = n * self.unit
         second, first = ids == self.guess[1], ids == self.guess[0]
@@ -73,10 +81,14 @@ class _Model:
     def find(self, point: np.ndarray) -> np.ndarray:
         """The id whose share holds each point."""
         at = np.maximum(point - self.rest, 0) // self.unit
-        high = (self.counts[:, 1:] * 256 <= at[:, None]).sum(axis=1)
-        high = np.minimum(high, self.counts.shape[1] - 2)
-        low = self.counts[self.row, high].astype(np.int64)
-        ids = high * 256 + np.minimum((at - low * 256) // (self.counts[self.row, high + 1] - low), 255)
+        count = (at >> 8).astype(np.int32)
+        group = np.minimum((self.groups[:, 1:] <= count[:, None]).sum(axis=1), self.groups.shape[1] - 2)
+        before = self.groups[self.row, group]
+        ranges = self.ranges[self.first_group + group]
+        place = np.minimum((ranges[:, 1:] <= (count - before)[:, None]).sum(axis=1), 15)
+        within = ranges[self.row, place]
+        low = (before + within).astype(np.int64)
+        ids = group * 4096 + place * 256 + np.minimum((at - low * 256) // (ranges[self.row, place + 1] - within), 255)
         return np.where(point < self.trust[0], self.guess[0], np.where(point < self.rest, self.guess[1], ids))
 
     def learn(self, ids: np.ndarray) -> None:
@@ -85,7 +97,8 @@ class _Model:
             self.trust[i] += np.where(right, (_MOST[i] - self.trust[i]) >> 4, -((self.trust[i] - (_TOTAL >> 10)) >> 5))
         self.after_one[self.row, self.one] = ids
         self.after_two[self.row, self.two] = ids
-        self.counts += self.upper > (ids >> 8)[:, None]
+        self.groups += self.after_group[ids >> 12]
+        self.ranges[self.first_group + (ids >> 12)] += self.after_range[ids >> 8 & 15]
         self.before, self.last = self.last, ids
 
 
@@ -112,7 +125,7 @@ def compress(ids: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray]:
     for step in range(ids.shape[1]):
         model.predict()
         start, width = model.interval(ids[:, step])
-        size //= _U(_TOTAL)
+        size >>= _U(_TOTAL_BITS)
         low += start.astype(np.uint64) * size
         size *= width.astype(np.uint64)
         while len(ready := _settled(low, size)):
@@ -135,7 +148,7 @@ def decompress(words: np.ndarray, used: np.ndarray, length: int, ranges: int) ->
     ids = np.zeros((n, length), np.int64)
     for step in range(length):
         model.predict()
-        size //= _U(_TOTAL)
+        size >>= _U(_TOTAL_BITS)
         found = model.find(np.minimum((code - low) // size, _U(_TOTAL - 1)).astype(np.int64))
         start, width = model.interval(found)
         low += start.astype(np.uint64) * size
