@@ -45,14 +45,16 @@ class GraphParams:
     seed: int = 29
 
 
-_LINKS = "id long, links array<long>, scores array<float>"
+# Links to the closest vectors, or, as ``entry``, to where a query starts.
+_LINKS = "id long, entry boolean, links array<long>, scores array<float>"
 
 
-def _link_rows(ids: np.ndarray, links: np.ndarray, scores: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+def _link_rows(ids: np.ndarray, links: np.ndarray, scores: np.ndarray, ends: np.ndarray,
+               entry: np.ndarray | bool = False) -> pa.RecordBatch:
     ends = pa.array(ends.astype(np.int32))
     return pa.RecordBatch.from_arrays(
-        [pa.array(ids), pa.ListArray.from_arrays(ends, pa.array(links)),
-         pa.ListArray.from_arrays(ends, pa.array(scores.astype(np.float32)))], ["id", "links", "scores"])
+        [pa.array(ids), pa.array(np.full(len(ids), entry)), pa.ListArray.from_arrays(ends, pa.array(links)),
+         pa.ListArray.from_arrays(ends, pa.array(scores.astype(np.float32)))], ["id", "entry", "links", "scores"])
 
 
 def _packed(vectors: np.ndarray) -> pa.Array:
@@ -78,6 +80,15 @@ def _closest(ids: np.ndarray, vectors: np.ndarray, n: int) -> tuple[np.ndarray,
     return ids[best], np.take_along_axis(scores, best, axis=1)
 
 
+def _largest(asked: np.ndarray, vectors: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and inner products, without the padding, of the n largest among a group for some of its members."""
+    scores = vectors[asked, :-1] @ vectors[:, :-1].T
+    scores[np.arange(len(asked)), asked] = -np.inf
+    n = min(n, len(vectors) - 1)
+    best = np.argpartition(-scores, n - 1, axis=1)[:, :n]
+    return best, np.take_along_axis(scores, best, axis=1)
+
+
 def _signs(p: GraphParams, dims: int):
     """Per random order a number whose bits tell on which side of 62 hyperplanes a vector lies."""
     planes = np.random.default_rng(p.seed).normal(size=(dims, 62 * p.orders)).astype(np.float32)
@@ -90,17 +101,21 @@ def _signs(p: GraphParams, dims: int):
             codes = pa.ListArray.from_arrays(
                 pa.array(np.arange(0, p.orders * batch.num_rows + 1, p.orders, dtype=np.int32)),
                 pa.array((sides @ powers).ravel()))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), _packed(vectors), codes],
-                                             ["id", "vector", "codes"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("asked"), _packed(vectors), codes],
+                                             ["id", "asked", "vector", "codes"])
     return rows
 
 
 def _leaf_links(p: GraphParams):
-    """Link each vector with the closest ones among its neighbours in sorted order."""
+    """Link each vector with the closest ones among its neighbours in sorted order.
+
+    These point in similar directions, whatever their lengths. The largest inner products
+    are often with much longer vectors, which are far away; queries get entries there.
+    """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, vectors = batch.column("id").to_numpy(), _matrix(batch.column("vector"))
-            order = batch.column("order").to_numpy()
+            order, is_asked = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("order", "asked"))
             cuts = np.concatenate([[0], np.flatnonzero(np.diff(order)) + 1, [len(ids)]]).tolist()
             leaves = [(at, min(at + p.leaf, stop)) for begin, stop in zip(cuts[:-1], cuts[1:])
                       for at in range(begin, stop, p.leaf)]
@@ -109,6 +124,11 @@ def _leaf_links(p: GraphParams):
                 if len(part) > 1:
                     links, scores = _closest(part, vectors[at:stop], p.introduced)
                     yield _link_rows(part, links.ravel(), scores.ravel(), np.arange(len(part) + 1) * links.shape[1])
+                    asked = np.flatnonzero(is_asked[at:stop])
+                    if len(asked):
+                        links, scores = _largest(asked, vectors[at:stop], p.introduced)
+                        yield _link_rows(part[asked], part[links].ravel(), scores.ravel(),
+                                         np.arange(len(asked) + 1) * links.shape[1], True)
     return rows
 
 
@@ -171,27 +191,30 @@ def _keep_best(p: GraphParams):
             begin = np.searchsorted(row, np.arange(batch.num_rows))
             kept = np.arange(len(row)) - begin[row] < p.degree
             ends = np.append(0, np.cumsum(np.bincount(row[kept], minlength=batch.num_rows)))
-            yield _link_rows(batch.column("id").to_numpy(), links[kept], scores[kept], ends)
+            yield _link_rows(batch.column("id").to_numpy(), links[kept], scores[kept], ends,
+                             batch.column("entry").to_numpy(zero_copy_only=False))
     return rows
 
 
 def _merged(found: DataFrame, p: GraphParams) -> DataFrame:
-    lists = found.groupBy("id").agg(F.collect_list("links").alias("links"), F.collect_list("scores").alias("scores"))
+    lists = found.groupBy("id", "entry").agg(F.collect_list("links").alias("links"), F.collect_list("scores").alias("scores"))
     return lists.mapInArrow(_keep_best(p), _LINKS)
 
 
 def neighbour_graph(nodes: DataFrame, dims: int, p: GraphParams, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """Links from each of ``nodes`` (``id``, ``vector``) to the closest ones found.
+    """Links from each of ``nodes`` (``id``, ``vector``, ``asked``) to the closest ones found.
 
-    Only the first ``dims`` components give a vector its place in the first graph.
+    Only the first ``dims`` components give a vector its place in the first graph. Those
+    that are ``asked``, as queries, are also linked to the largest products met there.
     Returns the links as rows ``(id, to)`` and the packed vectors.
     """
-    coded = scratch.table(nodes.mapInArrow(_signs(p, dims), "id long, vector binary, codes array<long>"))
+    coded = scratch.table(nodes.mapInArrow(_signs(p, dims), "id long, asked boolean, vector binary, codes array<long>"))
     place = ["order", "code", "id"]
-    leaves = (coded.select("id", "vector", F.posexplode("codes").alias("order", "code"))
-              .repartitionByRange(*place).sortWithinPartitions(*place).select("order", "id", "vector")
+    leaves = (coded.select("id", "asked", "vector", F.posexplode("codes").alias("order", "code"))
+              .repartitionByRange(*place).sortWithinPartitions(*place).select("order", "id", "asked", "vector")
               .mapInArrow(_leaf_links(p), _LINKS))
-    graph = scratch.table(_merged(leaves, p))
+    first = scratch.table(_merged(leaves, p))
+    entries, graph = first.where("entry"), first.where("NOT entry")
     changed = 1.0
     while changed > p.settled:
         link = graph.select(F.col("id").alias("of"), F.explode("links").alias("to"))
@@ -214,7 +237,8 @@ def neighbour_graph(nodes: DataFrame, dims: int, p: GraphParams, scratch: Scratc
     # A vector that nobody links to is reached from the ones that it finds closest.
     link = graph.select("id", F.explode("links").alias("to"))
     back = graph.select(F.explode(F.slice("links", 1, p.back)).alias("id"), F.col("id").alias("to"))
-    return scratch.table(link.unionByName(back)), coded.select("id", "vector")
+    start = entries.select("id", F.explode("links").alias("to"))
+    return scratch.table(link.unionByName(back).unionByName(start).distinct()), coded.select("id", "vector")
 
 
 def _score_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -277,16 +301,18 @@ def search_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col:
     copies = usable.select("id", "vector", "norm").withColumn("nth", nth).where(F.col("nth") <= k + 1)
     copies = scratch.table(copies.withColumn("node", F.min("id").over(Window.partitionBy("vector"))))
     nodes = scratch.table(copies.where("nth = 1").select("id", "vector", "norm"))
+    queries = usable.where("is_query").select(F.col("id").alias("query_id"), F.col("vector").alias("query"))
+    queries = scratch.table(queries.join(nodes, F.col("query") == F.col("vector")).select(
+        "query_id", "query", F.col("id").alias("node")))
+    asked = queries.select(F.col("node").alias("id"), F.lit(True).alias("asked")).distinct()
     # One more component puts all vectors on a sphere, so that close ones have large products. It is counted
     # from the sphere's pole, which keeps it small for short vectors beside a very long one.
     height = F.sqrt(F.greatest(F.lit(0.0), most["norm"] - F.col("norm")))
     padding = F.col("norm") / (F.sqrt(F.lit(most["norm"])) + height)
-    padded = nodes.select("id", F.concat("vector", F.array(padding)).cast("array<float>").alias("vector"))
+    padded = nodes.join(asked, "id", "left").select(
+        "id", F.coalesce("asked", F.lit(False)).alias("asked"),
+        F.concat("vector", F.array(padding)).cast("array<float>").alias("vector"))
     graph, packed = neighbour_graph(padded, most["n"], p, scratch)
-
-    queries = usable.where("is_query").select(F.col("id").alias("query_id"), F.col("vector").alias("query"))
-    queries = scratch.table(queries.join(nodes, F.col("query") == F.col("vector")).select(
-        "query_id", "query", F.col("id").alias("node")))
     reached = _walk(queries.select("query_id", "node"), graph, packed, p, scratch)
     scored = reached.join(nodes, "id").join(queries.select("query_id", "query"), "query_id").select(
         "query_id", F.col("id").alias("node"), _product(F.col("query"), vector).alias("score"))
