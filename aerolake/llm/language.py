@@ -67,6 +67,14 @@ def _features(data: np.ndarray, start: np.ndarray, end: np.ndarray, buckets: int
     return index, np.searchsorted(owner[order], np.arange(len(start)))
 
 
+def _times(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a @ b`` for a small square ``b``, rounded alike for a row whatever rows are beside it."""
+    total = a[..., :1] * b[0]
+    for i in range(1, len(b)):
+        total += a[..., i:i + 1] * b[i]
+    return total
+
+
 class ChainModel:
     """Weights of the word features and of the transitions between languages."""
 
@@ -86,7 +94,7 @@ class ChainModel:
         return found
 
     def scores(self, index: np.ndarray, first: np.ndarray, listed: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(self.weights[index], first, axis=0) + listed @ self.in_lexicon
+        return np.add.reduceat(self.weights[index], first, axis=0) + _times(listed, self.in_lexicon)
 
     def posteriors(self, scores: np.ndarray, within: np.ndarray, pairs: bool = False):
         """Label probabilities of each position by forward-backward.
@@ -101,10 +109,10 @@ class ChainModel:
         forward[0] = factor[0]
         forward[0] /= forward[0].sum(axis=1, keepdims=True)
         for t in range(1, len(factor)):
-            forward[t] = (forward[t - 1] @ move) * factor[t]
+            forward[t] = _times(forward[t - 1], move) * factor[t]
             forward[t] /= forward[t].sum(axis=1, keepdims=True)
         for t in range(len(factor) - 1, 0, -1):
-            back = (factor[t] * backward[t]) @ move.T
+            back = _times(factor[t] * backward[t], move.T)
             back /= back.sum(axis=1, keepdims=True)
             backward[t - 1] = np.where(within[t][:, None], back, 1.0)
         found = forward * backward
@@ -186,10 +194,10 @@ def _label_rows(model: ChainModel):
         """Per row the mean label probabilities and the number of words per label."""
         data, start, end, first, hashes = _spans(batch.column("text"))
         count = np.diff(first)
-        sums = np.zeros((2, len(start) + 1, len(model.languages)))
+        totals = np.zeros((2, batch.num_rows, len(model.languages)))
         if len(start):
-            # Score each distinct word once, then lay the words out in chains.
-            _, example, word = np.unique(hashes, return_index=True, return_inverse=True)
+            # Score each distinct spelling once, then lay the words out in chains.
+            _, example, word = np.unique(W.word_hashes(data, start, end), return_index=True, return_inverse=True)
             index, begins = _features(data, start[example], end[example], model.p.buckets)
             scores = model.scores(index, begins, model.listed(hashes[example]))
             chains = -(-count // size)
@@ -201,9 +209,9 @@ def _label_rows(model: ChainModel):
             laid[place % size, chain] = scores[word]
             within[place % size, chain] = True
             found = model.posteriors(laid, within)[place % size, chain]
-            np.cumsum(found, axis=0, out=sums[0, 1:])
-            np.cumsum(np.eye(len(model.languages))[found.argmax(axis=1)], axis=0, out=sums[1, 1:])
-        totals = sums[:, first[1:]] - sums[:, first[:-1]]
+            some = count > 0
+            totals[0, some] = np.add.reduceat(found, first[:-1][some], axis=0)
+            totals[1, some] = np.add.reduceat(np.eye(len(model.languages))[found.argmax(axis=1)], first[:-1][some], axis=0)
         return totals[0] / np.maximum(count, 1)[:, None], totals[1].astype(np.int64)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

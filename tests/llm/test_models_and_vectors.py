@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 from pyspark.sql import functions as F
 
-from aerolake.llm.language import LanguageParams, identify_languages
+from aerolake.llm.language import ChainModel, LanguageParams, identify_languages
 from aerolake.llm.mixing import MixParams, mix_sources, repetition_rates
 from aerolake.llm.neighbours import GraphParams, search_neighbours
 from aerolake.llm.quality import score_quality
@@ -106,6 +108,16 @@ def test_neighbour_search_beside_a_very_long_vector(spark):
     assert _recall(values, found, 10) >= 0.9
 
 
+def test_neighbour_search_over_vectors_of_mixed_length(spark):
+    values, _ = _vectors(spark, 3000, 16)
+    values = values / np.linalg.norm(values, axis=1, keepdims=True)
+    values *= np.exp(0.5 * np.random.default_rng(8).normal(size=(len(values), 1)))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, embedding array<float>")
+    params = GraphParams(degree=16, orders=4, leaf=100, beam=60)
+    found = search_neighbours(vectors, (F.col("vec_id") % 50 == 0), k=10, params=params)
+    assert _recall(values, found, 10) >= 0.9
+
+
 def test_neighbour_search_goes_on_until_it_settles(spark):
     values, vectors = _vectors(spark, 1500, 16)
     # Few vectors are looked at in a step, so a search needs many steps.
@@ -131,3 +143,29 @@ def test_mixture_reaches_target_weights(spark, documents, nothing):
     assert set(rates) == {None, "src0", "src1"} and all(abs(rate - 1) < 1e-9 for rate in rates.values())
     assert mix_sources(documents, copy_col=None).columns == documents.columns
     assert mix_sources(nothing).count() == 0
+
+
+def test_language_scores_do_not_depend_on_partitions(spark):
+    # Made-up languages that share letters; every word also stands in capitals.
+    rows = [(i, " ".join(w.upper() if j % 3 == 0 else w for j, w in enumerate(made_up_words(30 + i, i, "abcdef" if i % 2 else "defghi"))),
+             "one" if i % 2 else "two") for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = [sorted(tuple(r) for r in identify_languages(docs.repartition(n), docs.where("doc_id < 40"), params=SMALL)
+                    .select("doc_id", "lang_pred", "score").collect()) for n in (1, 13)]
+    assert found[0] == found[1]
+
+
+def test_forward_backward_equals_all_label_sequences():
+    draw = np.random.default_rng(2)
+    model = ChainModel(["a", "b", "c"], [], LanguageParams(buckets=8))
+    model.moves = draw.normal(size=(3, 3))
+    scores, sizes = draw.normal(size=(5, 2, 3)), (5, 3)
+    within = np.arange(5)[:, None] < np.array(sizes)
+    found = model.posteriors(scores, within)
+    for chain, size in enumerate(sizes):
+        total = np.zeros((size, 3))
+        for labels in itertools.product(range(3), repeat=size):
+            weight = np.exp(sum(scores[t, chain, y] for t, y in enumerate(labels))
+                            + sum(model.moves[y, z] for y, z in zip(labels, labels[1:])))
+            total[range(size), labels] += weight
+        assert np.allclose(found[:size, chain], total / total.sum(axis=1, keepdims=True))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from aerolake.llm.byte_bpe import Vocabulary
 from tests.llm.conftest import SCHEMA, made_up_words
 
 
@@ -16,9 +17,43 @@ def test_stages_keep_columns_and_take_effect(spark, documents, scratch_dir):
         assert kept.columns == docs.columns
         ids[name] = sorted(r.doc_id for r in kept.collect() if r.doc_id is not None)
     assert ids["language"] == [0, 1, 2, 6, 7, 8, 9, 9, 10, 11, 12]
-    assert ids["near duplicates"] == ids["repeated passages"] == [0, 6, 7, 8, 9, 10, 11, 12]
-    tokens = corpus_pipeline.run(spark, scratch_dir)
-    assert {"doc_id", "ids", "text"} <= set(tokens.columns) and tokens.count() > 0
+    # Of the copies 0, 1, 2 and one without an id, one stays.
+    assert ids["near duplicates"] == ids["repeated passages"]
+    assert [i for i in ids["near duplicates"] if i > 2] == [6, 7, 8, 9, 10, 11, 12]
+    assert spark.read.parquet(f"{scratch_dir}/near duplicates").count() == 8
+    batch = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    tokens = corpus_pipeline.run(spark, scratch_dir).collect()
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == batch
+    encode = Vocabulary("byte_bpe_multi_50k.tiktoken").encoding().encode_ordinary
+    mixed = {(r.doc_id, r.text) for r in spark.read.parquet(f"{scratch_dir}/mixture").collect()}
+    assert {(r.doc_id, r.text) for r in tokens} == mixed and all(r.ids == encode(r.text) for r in tokens)
+
+
+def test_no_text_is_lost_without_labels_or_with_shared_ids(spark):
+    # Made-up texts of different words; two sources number their documents alike.
+    texts = [" ".join(made_up_words(60, seed)) for seed in range(30, 42)]
+    docs = spark.createDataFrame([(i // 2, text, None, f"s{i % 2}", 1) for i, text in enumerate(texts)] * 2,
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(map(tuple, docs.collect()), key=str)
+    once = corpus_pipeline.keep_one_of_near_duplicates(spark, kept, "")
+    assert sorted(r.text for r in once.collect()) == sorted(texts)
+    assert sorted(r.text for r in corpus_pipeline.cut_repeated_passages(spark, once, "").collect()) == sorted(texts)
+
+
+def test_a_clearly_wrong_language_label_is_replaced(spark):
+    # Two made-up languages with their own letters.
+    rows = [(i, " ".join(made_up_words(40, i, "abcd" if i % 2 else "wxyz")), "one" if i % 2 else "two", "s", 1) for i in range(60)]
+    rows[7], rows[8] = (*rows[7][:2], "two", "s", 1), (*rows[8][:2], None, "s", 1)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    found = {r.doc_id: r.lang for r in corpus_pipeline.keep_identified_languages(spark, docs, "").collect()}
+    assert found == {i: "one" if i % 2 else "two" for i in range(60)}
+
+
+def test_every_stage_takes_an_empty_table(spark, nothing):
+    docs = nothing.select("doc_id", "text", "lang", "source", "n_chars")
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, "").count() == 0
 
 
 def test_two_changed_words_in_eighty_are_no_near_duplicate(spark):
