@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
 from aerolake.llm.byte_bpe import Vocabulary
 from tests.llm.conftest import SCHEMA, made_up_words
@@ -42,12 +44,13 @@ def test_no_text_is_lost_without_labels_or_with_shared_ids(spark):
 
 
 def test_a_clearly_wrong_language_label_is_replaced(spark):
-    # Two made-up languages with their own letters.
-    rows = [(i, " ".join(made_up_words(40, i, "abcd" if i % 2 else "wxyz")), "one" if i % 2 else "two", "s", 1) for i in range(60)]
+    # Two made-up languages of fifty words each.
+    words, draw = (made_up_words(50, 1, "abcd"), made_up_words(50, 2, "wxyz")), random.Random(5)
+    rows = [(i, " ".join(draw.choices(words[i % 2 == 0], k=40)), "one" if i % 2 else "two", "s", 1) for i in range(200)]
     rows[7], rows[8] = (*rows[7][:2], "two", "s", 1), (*rows[8][:2], None, "s", 1)
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     found = {r.doc_id: r.lang for r in corpus_pipeline.keep_identified_languages(spark, docs, "").collect()}
-    assert found == {i: "one" if i % 2 else "two" for i in range(60)}
+    assert found == {i: "one" if i % 2 else "two" for i in range(200)}
 
 
 def test_every_stage_takes_an_empty_table(spark, nothing):
