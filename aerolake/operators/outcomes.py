@@ -52,7 +52,7 @@ def model_drift(history: DataFrame, training_log: DataFrame) -> DataFrame:
 def aircraft_rotations(gold_flights: DataFrame) -> DataFrame:
     """Each flown flight with the flight that its aircraft made before."""
     flown = completed_flights(gold_flights).withColumn("tail_number", F.btrim("tail_number")).where("tail_number <> ''")
-    chain = Window.partitionBy("tail_number").orderBy("year", "month", "day", "scheduled_departure", "id")
+    chain = Window.partitionBy("tail_number").orderBy(*rotation_order())
     return flown.select(
         F.col("id").alias("flight_id"), "tail_number", "carrier_name", "departure_delay",
         F.lag("id").over(chain).alias("previous_flight_id"), F.lag("arrival_delay").over(chain).alias("inbound_delay"),
@@ -85,3 +85,70 @@ def score_calibration(history: DataFrame, parts: int = 10, cells: int = 4096) ->
         F.sum("n").alias("predictions"), F.sum("late").alias("delayed"), (F.sum("late") / F.sum("n")).alias("delayed_share"),
         (F.sum(F.col("p") * F.col("n")) / F.sum("n")).alias("mean_probability"),
         F.min("p").alias("lowest_probability"), F.max("p").alias("highest_probability"))
+
+
+def rotation_order() -> list[str]:
+    """The order of one aircraft's flights."""
+    return ["year", "month", "day", "scheduled_departure", "id"]
+
+
+def late_aircraft_chains(gold_flights: DataFrame) -> DataFrame:
+    """Runs of flights that were late because their aircraft was, under the flight that began each.
+
+    A flight with minutes lost to a late aircraft joins the chain of the aircraft's flight
+    before it; any other begins one. Only chains with such a flight are returned.
+    """
+    flown = completed_flights(gold_flights).withColumn("tail_number", F.btrim("tail_number")).where("tail_number <> ''")
+    order = Window.partitionBy("tail_number").orderBy(*rotation_order())
+    affected = F.col("late_aircraft_delay") > 0
+    begins = ~affected | F.lag("id").over(order).isNull()
+    chains = flown.withColumn("affected", affected).withColumn("begins", begins.cast("int")).withColumn(
+        "chain", F.sum("begins").over(order))
+    place = F.struct(*rotation_order())
+    of_root = F.struct(*rotation_order(), "carrier_name", "origin_airport", "arrival_delay")
+    return (chains.groupBy("tail_number", "chain").agg(
+        F.min(of_root).alias("root"), F.count(F.when(F.col("affected"), 1)).alias("affected_flights"),
+        F.sum(F.when(F.col("affected"), F.col("late_aircraft_delay"))).alias("late_minutes"), F.max(place).alias("last"))
+        .where("affected_flights > 0")
+        .select(F.col("root.id").alias("root_flight_id"), "tail_number", "root.carrier_name", "root.origin_airport",
+                "root.arrival_delay", "affected_flights", "late_minutes", F.col("last.id").alias("last_flight_id")))
+
+
+def missing_weather(gold_flights: DataFrame, gold_weather: DataFrame, airports: DataFrame) -> DataFrame:
+    """Origin airports and days with completed flights but no weather, with what a request needs.
+
+    Flights are counted first, so only one row for each airport and day is joined.
+    ``airports`` is a fixed reference file, so it is broadcast.
+    """
+    number = lambda c: F.col(c).isNotNull() & ~F.isnan(c)
+    day = F.col("year") * 10000 + F.col("month") * 100 + F.col("day")
+    flown = (completed_flights(gold_flights).where("date_id IS NOT NULL")
+             .groupBy("origin_airport", "date_id", day.alias("date_key")).agg(F.count(F.lit(1)).alias("flights")))
+    known = gold_weather.select(F.col("airport_iata").alias("origin_airport"), "date_id")
+    places = airports.select(F.col("IATA_CODE").alias("origin_airport"), F.col("LATITUDE").alias("latitude"),
+                             F.col("LONGITUDE").alias("longitude"))
+    return (flown.join(known, ["origin_airport", "date_id"], "left_anti").join(F.broadcast(places), "origin_airport", "left")
+            .select(F.col("origin_airport").alias("airport_code"), "date_key", "latitude", "longitude",
+                    (number("latitude") & number("longitude")).alias("can_request"), "flights"))
+
+
+CUBE = ["carrier_code", "departure_month", "booking_class", "loyality_status"]
+
+
+def booking_cube(gold_bookings: DataFrame, gold_flights: DataFrame, gold_tickets: DataFrame,
+                 gold_passengers: DataFrame) -> DataFrame:
+    """Bookings, passengers and sales for every combination of four dimensions, with all subtotals.
+
+    ``grouped_by`` names the dimensions of a row; the others are null in it. Bookings are
+    folded by dimensions and passenger before they are repeated for the 16 combinations.
+    """
+    month = F.month(C.date_from_day_id("departure_date_id"))
+    each = (gold_bookings.select("flight_id", "ticket_id", "passenger_id", "net_sales_amount", month.alias("departure_month"))
+            .join(gold_flights.select(F.col("id").alias("flight_id"), "carrier_code"), "flight_id", "left")
+            .join(gold_tickets.select(F.col("id").alias("ticket_id"), "booking_class"), "ticket_id", "left")
+            .join(gold_passengers.select(F.col("id").alias("passenger_id"), "loyality_status"), "passenger_id", "left")
+            .groupBy(*CUBE, "passenger_id").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("net_sales_amount").cast("long")).alias("sales")))
+    names = F.concat_ws(",", *[F.when(F.grouping(c) == 0, c) for c in CUBE])
+    return each.cube(*CUBE).agg(
+        names.alias("grouped_by"), F.sum("n").alias("bookings"), F.count_distinct("passenger_id").alias("passengers"),
+        F.sum("sales").alias("net_sales_total")).select("grouped_by", *CUBE, "bookings", "passengers", "net_sales_total")

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerolake.operators import conform as K
 from aerolake.operators import outcomes as O
 from aerolake.plans.common import Inputs
-from aerolake.plans.star import GOLD_FLIGHTS_CTE, gold_flight_rows, gold_flights_once
+from aerolake.plans.star import GOLD_FLIGHTS_CTE, GOLD_WEATHER_SQL, gold_flight_rows, gold_flights_once, gold_weather_rows
 
 
 def disrupted_booking_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -34,6 +35,24 @@ def aircraft_rotation_links(spark: SparkSession, source_dir: str) -> DataFrame:
     return O.aircraft_rotations(gold_flights_once(spark, source_dir))
 
 
+def late_aircraft_root_flights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Minutes lost to late aircraft, traced back to the flight where each chain of lateness began."""
+    return O.late_aircraft_chains(gold_flights_once(spark, source_dir))
+
+
+def weather_gap_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The weather requests still missing for completed flights, which scoring would drop."""
+    return O.missing_weather(gold_flight_rows(spark, source_dir, numbered=False), gold_weather_rows(spark, source_dir),
+                             Inputs(spark, source_dir).airports)
+
+
+def booking_sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bookings, passengers and sales by carrier, month, class and loyalty status, with all subtotals."""
+    raw = Inputs(spark, source_dir)
+    return O.booking_cube(K.conform_booking(raw.bookings), gold_flight_rows(spark, source_dir),
+                          K.conform_ticket(raw.tickets), K.conform_passenger(raw.passengers))
+
+
 # ---- reference SQL (DuckDB dialect), used to test the jobs ------------------------------
 
 DISRUPTED_BOOKING_EXPOSURE_SQL = "WITH " + GOLD_FLIGHTS_CTE + """
@@ -86,3 +105,41 @@ SELECT id AS flight_id, tail_number, carrier_name, departure_delay, lag(id) OVER
   lag(arrival_delay) OVER w AS inbound_delay, lag(destination_airport) OVER w = origin_airport AS station_match
 FROM tailed WINDOW w AS (PARTITION BY tail_number ORDER BY year, month, day, scheduled_departure, id)
 """
+
+LATE_AIRCRAFT_SQL = "WITH " + GOLD_FLIGHTS_CTE + """,
+flown AS (
+  SELECT * REPLACE (trim(tail_number) AS tail_number) FROM gold_flights
+  WHERE NOT cancelled AND NOT diverted AND trim(tail_number) <> '' AND id IN (
+    SELECT id FROM (SELECT min(id) AS id, COLUMNS(* EXCLUDE (id)) FROM numbered GROUP BY ALL))),
+placed AS (
+  SELECT *, late_aircraft_delay > 0 AS affected, row_number() OVER (
+    PARTITION BY tail_number ORDER BY year, month, day, scheduled_departure, id) AS nth FROM flown),
+chained AS (SELECT *, max(CASE WHEN NOT affected OR nth = 1 THEN nth END) OVER (PARTITION BY tail_number ORDER BY nth) AS root FROM placed)
+SELECT r.id AS root_flight_id, r.tail_number, r.carrier_name, r.origin_airport, r.arrival_delay, c.affected_flights, c.late_minutes,
+  c.last_flight_id
+FROM (SELECT tail_number, root, count(*) FILTER (affected) AS affected_flights, sum(late_aircraft_delay) FILTER (affected) AS late_minutes,
+        arg_max(id, nth) AS last_flight_id FROM chained GROUP BY ALL) c
+JOIN placed r ON r.tail_number = c.tail_number AND r.nth = c.root WHERE affected_flights > 0
+"""
+
+WEATHER_GAP_SQL = "WITH " + GOLD_FLIGHTS_CTE + ", weather AS (" + GOLD_WEATHER_SQL + """)
+SELECT f.origin_airport AS airport_code, f.year * 10000 + f.month * 100 + f.day AS date_key, a.LATITUDE AS latitude,
+  a.LONGITUDE AS longitude, coalesce(NOT isnan(a.LATITUDE) AND NOT isnan(a.LONGITUDE), false) AS can_request, count(*) AS flights
+FROM gold_flights f LEFT JOIN airports a ON a.IATA_CODE = f.origin_airport
+WHERE NOT cancelled AND NOT diverted AND f.date_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM weather w WHERE w.airport_iata = f.origin_airport AND w.date_id = f.date_id)
+GROUP BY ALL
+"""
+
+BOOKING_CUBE_SQL = "WITH " + GOLD_FLIGHTS_CTE + """,
+joined AS (
+  SELECT f.carrier_code, CASE WHEN b.departuredateid BETWEEN 1 AND 365 THEN month(DATE '2014-12-31' + b.departuredateid) END AS departure_month,
+    t.bookingclass AS booking_class, p.loyalitystatus AS loyality_status, b.passengerid, b.netsalesamount
+  FROM bookings b LEFT JOIN gold_flights f ON b.flightid = f.id LEFT JOIN tickets t ON b.ticketid = t.id
+  LEFT JOIN passengers p ON b.passengerid = p.id)
+SELECT concat_ws(',', CASE WHEN grouping(carrier_code) = 0 THEN 'carrier_code' END, CASE WHEN grouping(departure_month) = 0 THEN 'departure_month' END,
+    CASE WHEN grouping(booking_class) = 0 THEN 'booking_class' END, CASE WHEN grouping(loyality_status) = 0 THEN 'loyality_status' END) AS grouped_by,
+  carrier_code, CAST(departure_month AS INTEGER) AS departure_month, booking_class, loyality_status,
+  count(*) AS bookings, count(DISTINCT passengerid) AS passengers, CAST(sum(netsalesamount) AS BIGINT) AS net_sales_total
+FROM joined GROUP BY CUBE (carrier_code, departure_month, booking_class, loyality_status)
+"""
