@@ -37,11 +37,14 @@ def flight_order(bronze: DataFrame) -> list:
     return [F.col(c).asc_nulls_last() for c in leading + rest]
 
 
-def number_flights(bronze: DataFrame) -> DataFrame:
-    """Add the dense flight id; a block is one day, carrier and hundred of flight numbers."""
+def number_flights(bronze: DataFrame, between: tuple[int, int] | None = None) -> DataFrame:
+    """Add the dense flight id; a block is one day, carrier and hundred of flight numbers.
+
+    With ``between`` only flights with ids in that range are numbered and returned.
+    """
     blocks = {"year": F.col("year"), "month": F.col("month"), "day": F.col("day"),
               "carrier": F.col("carrier_code"), "hundred": F.floor(F.col("flight_number") / 100)}
-    return dense_id(bronze, flight_order(bronze), blocks)
+    return dense_id(bronze, flight_order(bronze), blocks, between=between)
 
 
 def keep_flight_ids(delivered: DataFrame, given: DataFrame | None, last_id: int) -> DataFrame:
@@ -68,12 +71,14 @@ def first_of_repeats(numbered: DataFrame) -> DataFrame:
     return numbered.groupBy(*[c for c in numbered.columns if c != "id"]).agg(F.min("id").alias("id"))
 
 
-def conform_flight(bronze: DataFrame, year: int = 2015, numbered: bool = True) -> DataFrame:
+def conform_flight(bronze: DataFrame, year: int = 2015, numbered: bool = True,
+                   between: tuple[int, int] | None = None) -> DataFrame:
     """Gold flights: dense id, day-of-year key, zero-filled measures, boolean flags.
 
-    Reports that need no id leave out ``numbered`` and so the sort behind it.
+    Reports that need no id leave out ``numbered`` and so the sort behind it; those
+    that need a range of ids name it in ``between``.
     """
-    flights = number_flights(bronze) if numbered else bronze
+    flights = number_flights(bronze, between) if numbered else bronze
     cols = {c: F.col(c) for c in flights.columns}
     for c in schemas.ZERO_FILLED_FLIGHT_COLUMNS:
         zero = C.zero_fill(c)

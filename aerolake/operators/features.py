@@ -53,13 +53,14 @@ def delay_training_set(gold_flights: DataFrame, gold_weather: DataFrame,
     return joined.select(*cols)
 
 
-def impute_weather(training: DataFrame) -> DataFrame:
+def impute_weather(training: DataFrame, temperatures: DataFrame | None = None) -> DataFrame:
     """Fill missing weather and drop rows without a target or departure hour.
 
     Temperature takes the mean over rows that have one (0 when none has); the
-    mean is a scalar subquery that Spark evaluates once and inlines.
+    mean is a scalar subquery that Spark evaluates once and inlines. ``temperatures``
+    may give the same rows by a cheaper plan, such as one without flight ids.
     """
-    mean = training.agg(F.avg("temperature_c")).scalar()
+    mean = (training if temperatures is None else temperatures).agg(F.avg("temperature_c")).scalar()
     filled = training.select(
         *[c for c in training.columns if c not in MEASURES],
         F.coalesce(F.col("temperature_c").cast("double"), mean, F.lit(0.0))

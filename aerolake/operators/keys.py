@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def dense_id(df: DataFrame, order_by: list[Column], blocks: dict[str, Column], name: str = "id") -> DataFrame:
+def dense_id(df: DataFrame, order_by: list[Column], blocks: dict[str, Column], name: str = "id",
+             between: tuple[int, int] | None = None) -> DataFrame:
     """Number rows 1..N in ``order_by`` order; fully equal rows get consecutive ids.
 
     A global ``row_number`` would pull every row into one task. Instead rows are
@@ -17,6 +18,9 @@ def dense_id(df: DataFrame, order_by: list[Column], blocks: dict[str, Column], n
     ``blocks`` names the expressions that make up a block. They must follow the
     order, nulls last, and have few values next to the rows, since the running count
     over blocks is made in one task. Counting reads only the columns of the blocks.
+
+    ``between`` asks for the rows with ids from the first to the second number only.
+    Then no more than the blocks that hold such ids are sorted and numbered.
     """
     named = df.withColumns({f"_{key}": value for key, value in blocks.items()})
     keys = [f"_{key}" for key in blocks]
@@ -25,7 +29,12 @@ def dense_id(df: DataFrame, order_by: list[Column], blocks: dict[str, Column], n
     offsets = (named.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
                .select(*[F.col(k).alias(f"{k}_of") for k in keys],
                        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")))
+    if between:
+        offsets = offsets.where((F.col("_before") < between[1]) & (F.col("_before") + F.col("_n") >= between[0]))
+        asked = offsets.select(*[F.col(f"{k}_of").alias(f"{k}_asked") for k in keys])
+        named = named.join(asked, reduce(and_, [F.col(k).eqNullSafe(F.col(f"{k}_asked")) for k in keys]), "left_semi")
     within = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
     same_block = reduce(and_, [F.col(k).eqNullSafe(F.col(f"{k}_of")) for k in keys])
-    return (named.withColumn("_within", within).join(offsets, same_block)
-            .select(*df.columns, (F.col("_before") + F.col("_within")).alias(name)))
+    numbered = (named.withColumn("_within", within).join(offsets, same_block)
+                .select(*df.columns, (F.col("_before") + F.col("_within")).alias(name)))
+    return numbered.where(F.col(name).between(*between)) if between else numbered

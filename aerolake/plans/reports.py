@@ -69,12 +69,12 @@ def approx_delay_percentiles_by_carrier(spark: SparkSession, source_dir: str) ->
 def flight_page(spark: SparkSession, source_dir: str, page: int = 1, size: int = 10000) -> DataFrame:
     """One page of gold flights in id order: ids (page-1)*size+1 .. page*size.
 
-    Ids are dense, so the page is a range filter on the id rather than a sort.
+    Ids are dense and follow from counts of blocks of flights, so only the blocks
+    that the page touches are sorted and numbered.
     """
     lo = (page - 1) * size + 1
     hi = page * size
-    gold = gold_flight_rows(spark, source_dir)
-    return (gold.where((F.col("id") >= lo) & (F.col("id") <= hi))
+    return (gold_flight_rows(spark, source_dir, between=(lo, hi))
             .select("id", "year", "month", "day", "carrier_code", "flight_number",
                     "origin_airport", "destination_airport", "scheduled_departure"))
 

@@ -25,8 +25,9 @@ def bronze_flight_rows(spark: SparkSession, source_dir: str, seed: int = 42) ->
     return B.bronze_flights(raw.flight_legs, raw.carriers, seed)
 
 
-def gold_flight_rows(spark: SparkSession, source_dir: str, seed: int = 42, numbered: bool = True) -> DataFrame:
-    return K.conform_flight(bronze_flight_rows(spark, source_dir, seed), numbered=numbered)
+def gold_flight_rows(spark: SparkSession, source_dir: str, seed: int = 42, numbered: bool = True,
+                     between: tuple[int, int] | None = None) -> DataFrame:
+    return K.conform_flight(bronze_flight_rows(spark, source_dir, seed), numbered=numbered, between=between)
 
 
 def gold_flights_once(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -25,12 +25,22 @@ class Warehouse:
     def path(self, layer: str, table: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}/{table}"
 
-    def write(self, df: DataFrame, layer: str, table: str) -> str:
-        """Write a new version and return its folder."""
+    def write(self, df: DataFrame, layer: str, table: str, sources: DataFrame | None = None) -> str:
+        """Write a new version and return its folder.
+
+        ``sources`` tells what went into the version. It is stored inside the version's
+        folder before the rows, so a complete version always has it; scans of the rows skip it.
+        """
         path = f"{self.path(layer, table)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        df.write.parquet(path)
+        if sources is not None:
+            sources.write.parquet(self.sources_path(path))
+        df.write.mode("append").parquet(path)
         return path
 
+    @staticmethod
+    def sources_path(version: str) -> str:
+        return f"{version}/_sources"
+
     def _versions(self, layer: str, table: str) -> list[str]:
         """The folders of all versions that were written to their end."""
         jvm = self.spark.sparkContext._jvm

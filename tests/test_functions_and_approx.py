@@ -56,6 +56,10 @@ def test_dense_id_consecutive_for_copies(spark):
     assert [g[0] for g in got] == list(range(1, 16))
     assert [(g[1], g[2]) for g in got] == sorted(
         [(k, v) for k, v in rows], key=lambda t: (t[0] is None, t[0] or 0, t[1]))
+    order, blocks = [F.col("k").asc_nulls_last(), F.col("v").asc_nulls_last()], {"k": F.col("k")}
+    for low, high in ((1, 2), (3, 4), (4, 13), (15, 99), (16, 20)):
+        page = keys.dense_id(df, order, blocks, between=(low, high)).collect()
+        assert sorted((r["id"], r["k"], r["v"]) for r in page) == [g for g in got if low <= g[0] <= high]
 
 
 def test_approx_daily_unique_passengers_within_5_percent(spark, data_root):
