@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.llm import words as W
-from aerolake.llm.sampling import labelled_sample
+from aerolake.llm.sampling import collect_texts, labelled_sample
 
 UNDETERMINED = "und"
 
 
 @dataclass(frozen=True)
 class LanguageParams:
-    """``documents_per_language`` bounds the labelled documents that the model is fitted on.
+    """``documents_per_language`` and ``bytes_per_language`` bound the labelled texts that the model is fitted on.
 
     A chain covers up to ``chain_words`` consecutive words of one text; longer texts
     are labelled in several chains. ``lexicon_words`` most frequent words of each
@@ -32,6 +32,7 @@ class LanguageParams:
     """
 
     documents_per_language: int = 300
+    bytes_per_language: int = 16 << 20
     chain_words: int = 64
     lexicon_words: int = 2_000
     buckets: int = 1 << 16
@@ -245,7 +246,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, text_col: str = "te
     drawn_by = labelled_id_col or id_col
     sample = labelled_sample(labelled.select(drawn_by, text_col, label_col).where(F.col(text_col).isNotNull()),
                              label_col, drawn_by, params.documents_per_language)
-    model = fit(sample, label_col, text_col, params)
+    model = fit(collect_texts(sample, label_col, text_col, params.bytes_per_language), label_col, text_col, params)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                         F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
     id_type = texts.schema["id"].dataType.simpleString()

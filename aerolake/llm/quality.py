@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.llm import words as W
-from aerolake.llm.sampling import labelled_sample
+from aerolake.llm.sampling import collect_texts, labelled_sample
 
 
 @dataclass(frozen=True)
 class QualityParams:
-    """``documents_per_label`` bounds the labelled documents that the model is fitted on."""
+    """``documents_per_label`` and ``bytes_per_label`` bound the labelled texts that the model is fitted on."""
 
     documents_per_label: int = 2_000
+    bytes_per_label: int = 32 << 20
     buckets: int = 1 << 16
     factors: int = 4
     steps: int = 60
@@ -135,12 +136,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality"
     of ``docs``; neither ids nor labels are inputs of a score.
     """
     p = params
-    drawn = labelled_sample(labels.select(id_col, label_col), label_col, id_col, p.documents_per_label)
+    drawn = labelled_sample(labels.select(id_col, label_col), label_col, id_col, p.documents_per_label).toArrow()
     # Bounded by documents_per_label, so the sampled ids can go to every task.
     chosen = docs.sparkSession.createDataFrame(drawn).select(F.col(id_col).alias("_id"), label_col, "draw", "weight")
     content = [F.col(text_col).alias("text"), *(F.col(f"`{c}`") for c in metadata)]
-    sample = docs.select(F.col(id_col).alias("_id"), *content).join(
-        F.broadcast(chosen), "_id").drop("_id").toArrow().sort_by("draw").combine_chunks()
+    texts = docs.select(F.col(id_col).alias("_id"), *content).join(F.broadcast(chosen), "_id").drop("_id")
+    sample = collect_texts(texts, label_col, "text", p.bytes_per_label).combine_chunks()
     model = None
     if sample.num_rows:
         model = FactorisationMachine(p.buckets + STRUCTURE + 1 + len(metadata), p)

@@ -11,6 +11,7 @@ from aerolake.llm.language import ChainModel, LanguageParams, identify_languages
 from aerolake.llm.mixing import MixParams, mix_sources, repetition_rates
 from aerolake.llm.neighbours import GraphParams, search_neighbours
 from aerolake.llm.quality import score_quality
+from aerolake.llm.sampling import collect_texts, labelled_sample
 from aerolake.llm.top_k import exact_top_k
 from tests.llm.conftest import made_up_words
 
@@ -43,6 +44,16 @@ def test_quality_of_held_out_texts(spark, documents, nothing):
     assert score_quality(nothing, labels).count() == 0
 
 
+def test_samples_of_labelled_texts_are_bounded_in_bytes(spark):
+    rows = [(i % 50, "x" * (900 if i == 7 else 100), "a" if i < 300 else "b") for i in range(310)] + [(1, None, "b"), (2, "y", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    sample = collect_texts(labelled_sample(docs, "lang", "doc_id", 1_000), "lang", "text", 8_000).to_pandas()
+    assert sample.groupby("lang").size().to_dict() == {"a": 80, "b": 11}
+    assert sample["text"].dropna().str.len().max() == 100 and sample["draw"].is_monotonic_increasing
+    assert abs(sample[sample["lang"] == "a"]["weight"].sum() - 300) < 1e-6
+    assert collect_texts(labelled_sample(docs.limit(0), "lang", "doc_id", 9), "lang", "text", 99).num_rows == 0
+
+
 def _vectors(spark, n: int, dims: int):
     draw = np.random.default_rng(5)
     centres = draw.normal(size=(8, dims))
