@@ -27,14 +27,16 @@ _LAST_ID = (1 << 63) - 1
 class PassageParams:
     """Words of a window and of the groups that minimisers are chosen from.
 
-    ``buckets`` defaults to four for each shuffle partition of the session; a bucket
-    is worked on by one task, so raise either with the size of the corpus. About
-    ``together`` windows with the same minimiser share a bucket; more are spread.
+    A bucket is worked on by one task. There are at least ``buckets`` of them (by default
+    four for each shuffle partition of the session), and more when the corpus has over
+    ``bucket_windows`` windows for each. About ``together`` windows with the same
+    minimiser share a bucket; more are spread.
     """
 
     window: int = 20
     minimiser: int = 8
     buckets: int | None = None
+    bucket_windows: int = 1_000_000
     together: int = 50_000
 
 
@@ -270,9 +272,11 @@ def _cut_words(p: PassageParams):
 
 
 def _packed_windows(rows: DataFrame, p: PassageParams, buckets: int) -> DataFrame:
-    """The windows that may repeat, packed for their buckets, from ``rows`` (``id``, ``text_key``, ``text``)."""
+    """The windows that may repeat, packed for ``buckets`` or more, from ``rows`` (``id``, ``text_key``, ``text``)."""
     led = Scratch(rows.sparkSession).table(rows.select("id", "text_key", "text").mapInArrow(
         _minimisers(p), "minimiser long, id long, text_key int, n int, windows int"))
+    windows = led.agg(F.sum("windows")).first()[0] or 0
+    buckets = max(buckets, -(-windows // p.bucket_windows))
     shared = (led.groupBy("minimiser").agg(F.sum("n").alias("n"), F.ceil(F.sum("windows") / p.together).alias("parts"))
               .where("n > 1").select("minimiser", "parts"))
     frequent = F.when(F.col("parts") > 1, F.struct("minimiser", "parts"))
