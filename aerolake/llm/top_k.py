@@ -20,12 +20,18 @@ from aerolake.llm.scratch import Scratch
 
 @dataclass(frozen=True)
 class TopKParams:
-    """Number of results, dimensions added per step, and vectors per block."""
+    """Number of results, dimensions added per step, and vectors per block.
+
+    A task holds about ``task_bytes`` of queries and as much of candidates, so the
+    table is copied once for each ``task_bytes`` of queries. There are at least
+    ``parts`` parts of candidates, for tasks to share the work of a small table.
+    """
 
     k: int = 5
     step: int = 16
-    query_block: int = 512
-    candidate_block: int = 4096
+    block: int = 4096
+    task_bytes: int = 64 << 20
+    parts: int = 8
 
 
 def _blocks(vectors: DataFrame, size: int) -> DataFrame:
@@ -89,30 +95,26 @@ def _search_block(best: list[_Best], query_ids: np.ndarray, queries: np.ndarray,
         best[q].add(score.astype(np.int64), ids[alive])
 
 
-def _search(p: TopKParams):
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, query_ids, queries, best = None, None, None, []
+def _unpacked(blocks: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The blocks of a table: ids, and their vectors in columns."""
+    ids = [np.frombuffer(held.as_py(), np.int64) for held in blocks.column("ids")]
+    return [(own, np.frombuffer(held.as_py(), np.int64).reshape(-1, len(own)))
+            for own, held in zip(ids, blocks.column("values"))]
 
-        def results() -> pa.RecordBatch:
-            n = [len(b.ids) for b in best]
-            return pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(query_ids, n)), pa.array(np.concatenate([b.ids for b in best])),
-                 pa.array(np.concatenate([b.scores for b in best]))], ["query_id", "id", "score"])
 
-        for batch in batches:
-            for i in range(batch.num_rows):
-                block, q_ids, q_values, ids, values = (batch.column(n)[i].as_py() for n in (
-                    "query_block", "query_ids", "query_values", "ids", "values"))
-                if block != current:
-                    if best:
-                        yield results()
-                    current, query_ids = block, np.frombuffer(q_ids, np.int64)
-                    queries = np.frombuffer(q_values, np.int64).reshape(-1, len(query_ids))
-                    best = [_Best(p.k) for _ in query_ids]
-                ids = np.frombuffer(ids, np.int64)
-                _search_block(best, query_ids, queries, ids, np.frombuffer(values, np.int64).reshape(-1, len(ids)), p.step)
-        if best:
-            yield results()
+def _search(p: TopKParams):
+    """Best candidates of one part for one group of queries."""
+    def rows(queries: pa.Table, candidates: pa.Table) -> pa.Table:
+        found = [pa.table({"query_id": np.zeros(0, np.int64), "id": np.zeros(0, np.int64), "score": np.zeros(0, np.int64)})]
+        parts = _unpacked(candidates)
+        for query_ids, values in _unpacked(queries):
+            best = [_Best(p.k) for _ in query_ids]
+            for ids, columns in parts:
+                _search_block(best, query_ids, values, ids, columns, p.step)
+            found.append(pa.table({"query_id": np.repeat(query_ids, [len(b.ids) for b in best]),
+                                   "id": np.concatenate([b.ids for b in best]),
+                                   "score": np.concatenate([b.scores for b in best])}))
+        return pa.concat_tables(found)
     return rows
 
 
@@ -126,9 +128,9 @@ def exact_top_k(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", ve
     Vectors that are null, empty, or hold null or non-finite components take no part,
     nor do rows with a null id; vectors of different lengths do not meet.
 
-    Every block of queries meets every block of candidates. A task keeps the best of
-    a query block while it goes through its candidate blocks, so bounds tighten and
-    it returns k rows per query.
+    Every group of queries meets every part of the candidates, in a task of bounded
+    size. The task keeps the best of each query while it goes through its candidates,
+    so bounds tighten and it returns k rows per query.
     """
     p = params
     vector, finite = F.col(vector_col), lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
@@ -141,13 +143,19 @@ def exact_top_k(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", ve
     found = None
     for (dims,) in packed.select("dims").distinct().collect():
         same = packed.where(F.col("dims") == dims)
-        candidates = scratch.table(_blocks(same.select("id", "vector"), p.candidate_block))
-        asked = same.where("is_query").select("id", "vector")
-        asked = asked.repartition(max(1, -(-asked.count() // p.query_block)), "id")
-        queries = scratch.table(_blocks(asked, p.query_block).select(
-            F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("values").alias("query_values")))
-        pairs = queries.join(candidates, F.lit(True)).repartition("query_block", F.pmod("block", F.lit(8)))
-        part = pairs.sortWithinPartitions("query_block").mapInArrow(_search(p), "query_id long, id long, score long")
+        candidates = scratch.table(_blocks(same.select("id", "vector"), p.block))
+        queries = scratch.table(_blocks(same.where("is_query").select("id", "vector"), p.block))
+        groups, parts = (max(least, -(-(blocks.agg(F.sum(F.octet_length("values"))).first()[0] or 0) // p.task_bytes))
+                         for blocks, least in ((queries, 1), (candidates, p.parts)))
+        # Blocks are dealt in turn: by their number within a task, and by the task's, which stands above 33 bits.
+        turn = F.col("block") + F.shiftright("block", 33)
+        # Each side goes once to every group or part of the other.
+        asked = queries.select("ids", "values", F.pmod(turn, F.lit(groups)).alias("group"),
+                               F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+        searched = candidates.select("ids", "values", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"),
+                                     F.pmod(turn, F.lit(parts)).alias("part"))
+        part = asked.groupBy("group", "part").cogroup(searched.groupBy("group", "part")).applyInArrow(
+            _search(p), "query_id long, id long, score long")
         found = part if found is None else found.unionByName(part)
     if found is None:
         found = vectors.sparkSession.createDataFrame([], "query_id long, id long, score long")
