@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from aerolake.llm.scratch import Scratch
 
 
-def _towards_minimum(pairs: DataFrame) -> DataFrame:
-    """Link each ``b`` of a node ``a``, and the node itself, to the smallest id among them."""
-    least = pairs.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"))
+def _towards_minimum(pairs: DataFrame, scratch: Scratch) -> DataFrame:
+    """Link each ``b`` of a node ``a``, and the node itself, to the smallest id among them.
+
+    The smallest ids are stored, so that the join can split the links of a node that has very many.
+    """
+    least = scratch.table(pairs.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low")))
     return pairs.join(least, "a")
 
 
@@ -28,9 +31,9 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _towards_minimum(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        large = _towards_minimum(both, scratch).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         large = large.where("a <> b").distinct()
-        small = _towards_minimum(large)
+        small = _towards_minimum(large, scratch)
         small = (small.select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .unionByName(small.select("a", F.col("low").alias("b")))
                  .where("a <> b").distinct())

@@ -172,8 +172,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sketches = scratch.table(texts.mapInArrow(
         _sketch_rows(p), "id long, n_shingles long, set_key binary, bands array<long>"))
 
-    sets = (sketches.where("id IS NOT NULL AND n_shingles > 0").groupBy("set_key")
-            .agg(F.min(F.struct("id", "bands")).alias("first"), F.max("n_shingles").alias("n")))
+    # Stored, so that the join on the same key further down can split the rows of one frequent text.
+    sets = scratch.table(sketches.where("id IS NOT NULL AND n_shingles > 0").groupBy("set_key")
+                         .agg(F.min(F.struct("id", "bands")).alias("first"), F.max("n_shingles").alias("n")))
     in_bucket = scratch.table(sets.select(F.col("first.id").alias("id"), "n",
                                           F.explode("first.bands").alias("bucket")))
     members = [F.count("id"), F.bit_xor(F.xxhash64("id")), F.bit_xor(F.xxhash64("id", F.lit(1)))]
@@ -192,8 +193,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
              .applyInArrow(_links_of_cell(p), "a long, b long"))
     components = connected_components(links, scratch)
 
-    firsts = (sketches.where("id IS NOT NULL AND n_shingles > 0").groupBy("set_key")
-              .agg(F.min("id").alias("first_id")))
+    firsts = sets.select("set_key", F.col("first.id").alias("first_id"))
     found = (sketches.select("id", "n_shingles", "set_key").join(firsts, "set_key", "left")
              .join(components.withColumnRenamed("id", "first_id"), "first_id", "left")
              .withColumn("component_id", F.coalesce("component_id", "first_id", "id")))
