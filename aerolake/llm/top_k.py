@@ -148,12 +148,13 @@ def exact_top_k(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", ve
         groups, parts = (max(least, -(-(blocks.agg(F.sum(F.octet_length("values"))).first()[0] or 0) // p.task_bytes))
                          for blocks, least in ((queries, 1), (candidates, p.parts)))
         # Blocks are dealt in turn: by their number within a task, and by the task's, which stands above 33 bits.
+        # Keys of both sides are of one type, since equal numbers of two types are hashed to different tasks.
         turn = F.col("block") + F.shiftright("block", 33)
         # Each side goes once to every group or part of the other.
-        asked = queries.select("ids", "values", F.pmod(turn, F.lit(groups)).alias("group"),
+        asked = queries.select("ids", "values", F.pmod(turn, F.lit(groups)).cast("int").alias("group"),
                                F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
         searched = candidates.select("ids", "values", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"),
-                                     F.pmod(turn, F.lit(parts)).alias("part"))
+                                     F.pmod(turn, F.lit(parts)).cast("int").alias("part"))
         part = asked.groupBy("group", "part").cogroup(searched.groupBy("group", "part")).applyInArrow(
             _search(p), "query_id long, id long, score long")
         found = part if found is None else found.unionByName(part)

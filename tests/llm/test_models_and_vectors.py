@@ -80,6 +80,17 @@ def test_exact_top_k_equals_brute_force(spark):
     assert exact_top_k(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_exact_top_k_searches_every_part_in_many_tasks(spark):
+    vectors = spark.range(400).select(F.col("id").alias("vec_id"), F.array(F.col("id") / 256).alias("embedding"))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        found = exact_top_k(vectors.repartition(8), F.col("vec_id") == 100).orderBy("rank").collect()
+    finally:
+        spark.conf.unset(setting)
+    assert [(r.id, r.score) for r in found] == [(i, 100 * i) for i in range(399, 394, -1)]
+
+
 def test_neighbour_search_finds_nearly_all(spark):
     values, vectors = _vectors(spark, 600, 16)
     params = GraphParams(degree=16, orders=4, leaf=100, beam=60)
