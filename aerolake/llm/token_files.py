@@ -18,6 +18,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,70 +36,67 @@ _TOTAL_BITS = 26
 _TOTAL = 1 << _TOTAL_BITS
 _CONTEXTS = 4096
 # The largest shares that the guesses of order 2 and order 1 can earn.
-_MOST = _TOTAL // 4 * 3, _TOTAL // 8
+_MOST = np.array([[_TOTAL // 4 * 3], [_TOTAL // 8]])
+# After so many ids the running sums of the counts are renewed.
+_RENEW = 32
 _U = np.uint64
 
 
 class _Model:
-    """The adaptive model of many blocks at once, one row per block."""
+    """The adaptive model of many blocks at once; pairs of arrays hold orders 2 and 1."""
 
     def __init__(self, blocks: int, ranges: int):
-        self.row = np.arange(blocks)
-        self.after_one = np.zeros((blocks, _CONTEXTS), np.int32)
-        self.after_two = np.zeros((blocks, _CONTEXTS), np.int32)
-        # Cumulative counts of the id ranges, each beginning with 1, on two levels: over groups
-        # of 16 ranges, and over the ranges of each group. So an id changes few of them.
-        groups = -(-ranges // 16)
-        self.groups = np.tile(np.arange(0, 16 * groups + 1, 16, dtype=np.int32), (blocks, 1))
-        self.ranges = np.tile(np.arange(17, dtype=np.int32), (blocks * groups, 1))
-        self.first_group = self.row * groups
-        # What one more id adds to the counts, for each group and each range that it can be in.
-        self.after_group, self.after_range = (
-            (np.arange(n + 1) > np.arange(n)[:, None]).astype(np.int32) for n in (groups, 16))
+        self.ranges, self.steps = ranges, 0
+        # The id that last followed each context, for both orders and every block in one row.
+        self.after = np.zeros(2 * blocks * _CONTEXTS, np.int32)
+        self.first_context = np.arange(2 * blocks).reshape(2, -1) * _CONTEXTS
+        # Counts of the id ranges, each beginning with 1. Their running sums are renewed every few ids.
+        self.places = 1 << ranges.bit_length()
+        self.counts = np.zeros((blocks, self.places), np.int32)
+        self.counts[:, 1:ranges + 1] = 1
+        self.first_range = np.arange(blocks) * self.places
         self.trust = np.full((2, blocks), _TOTAL >> 6)
         self.last, self.before = np.zeros(blocks, np.int64), np.zeros(blocks, np.int64)
 
     def predict(self) -> None:
-        self.one = self.last * 40503 & _CONTEXTS - 1
-        self.two = self.last * 40503 + self.before * 9973 + 7 & _CONTEXTS - 1
-        self.guess = self.after_two[self.row, self.two], self.after_one[self.row, self.one]
+        if self.steps % _RENEW == 0:
+            self.sums = np.cumsum(self.counts, axis=1, dtype=np.int64).ravel()
+            self.total = self.ranges + self.steps
+        self.steps += 1
+        one = self.last * 40503
+        self.context = self.first_context + (np.stack((one + self.before * 9973 + 7, one)) & _CONTEXTS - 1)
+        self.guess = self.after.take(self.context)
         # The rest of the interval after both guesses belongs to the counted ranges.
         self.rest = self.trust[0] + self.trust[1]
-        self.unit = (_TOTAL - self.rest) // (self.groups[:, -1].astype(np.int64) * 256)
+        self.unit = (_TOTAL - self.rest) // (self.total * 256)
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and width of each id's share of the interval."""
-        group, place = self.first_group + (ids >> 12), ids >> 8 & 15
-        within = self.ranges[group, place]
-        low = (self.groups[self.row, ids >> 12] + within).astype(np.int64)
-        n = self.ranges[group, place + 1] - within
-        start = self.rest + (low * 256 + (ids & 255) * n) * self.unit
-        width = n * self.unit
+        at = self.first_range + (ids >> 8)
+        low = self.sums.take(at)
+        n = self.sums.take(at + 1) - low
         second, first = ids == self.guess[1], ids == self.guess[0]
-        start = np.where(first, 0, np.where(second, self.trust[0], start))
-        return start, np.where(first, self.trust[0], np.where(second, self.trust[1], width))
+        start = np.where(second, self.trust[0], self.rest + (low * 256 + (ids & 255) * n) * self.unit)
+        width = np.where(second, self.trust[1], n * self.unit)
+        return np.where(first, 0, start), np.where(first, self.trust[0], width)
 
     def find(self, point: np.ndarray) -> np.ndarray:
         """The id whose share holds each point."""
         at = np.maximum(point - self.rest, 0) // self.unit
-        count = (at >> 8).astype(np.int32)
-        group = np.minimum((self.groups[:, 1:] <= count[:, None]).sum(axis=1), self.groups.shape[1] - 2)
-        before = self.groups[self.row, group]
-        ranges = self.ranges[self.first_group + group]
-        place = np.minimum((ranges[:, 1:] <= (count - before)[:, None]).sum(axis=1), 15)
-        within = ranges[self.row, place]
-        low = (before + within).astype(np.int64)
-        ids = group * 4096 + place * 256 + np.minimum((at - low * 256) // (ranges[self.row, place + 1] - within), 255)
+        count = np.minimum(at >> 8, self.total - 1)
+        place, step = self.first_range, self.places >> 1
+        while step:
+            place = place + step * (self.sums.take(place + step) <= count)
+            step >>= 1
+        low = self.sums.take(place)
+        within = np.minimum((at - low * 256) // (self.sums.take(place + 1) - low), 255)
+        ids = (place - self.first_range) * 256 + within
         return np.where(point < self.trust[0], self.guess[0], np.where(point < self.rest, self.guess[1], ids))
 
     def learn(self, ids: np.ndarray) -> None:
-        for i in (0, 1):
-            right = ids == self.guess[i]
-            self.trust[i] += np.where(right, (_MOST[i] - self.trust[i]) >> 4, -((self.trust[i] - (_TOTAL >> 10)) >> 5))
-        self.after_one[self.row, self.one] = ids
-        self.after_two[self.row, self.two] = ids
-        self.groups += self.after_group[ids >> 12]
-        self.ranges[self.first_group + (ids >> 12)] += self.after_range[ids >> 8 & 15]
+        self.trust += np.where(ids == self.guess, (_MOST - self.trust) >> 4, -((self.trust - (_TOTAL >> 10)) >> 5))
+        self.after[self.context] = ids
+        self.counts.reshape(-1)[self.first_range + (ids >> 8) + 1] += 1
         self.before, self.last = self.last, ids
 
 
@@ -112,60 +110,65 @@ def _settled(low: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 def compress(ids: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray]:
     """Code blocks ``(blocks, BLOCK)``; returns all code words in a row and their number per block."""
-    model = _Model(len(ids), ranges)
-    low, size = np.zeros(len(ids), np.uint64), np.full(len(ids), (1 << 64) - 1, np.uint64)
-    out, used = np.zeros((len(ids), 2 * ids.shape[1] + 4), np.uint16), np.zeros(len(ids), np.int64)
+    model, n = _Model(len(ids), ranges), len(ids)
+    low, size = np.zeros(n, np.uint64), np.full(n, (1 << 64) - 1, np.uint64)
+    out = np.zeros((n, 2 * ids.shape[1] + 4), np.uint16)
+    words, first = out.reshape(-1), np.arange(n) * out.shape[1]
+    end = first.copy()
 
     def put(blocks: np.ndarray) -> None:
-        out[blocks, used[blocks]] = low[blocks] >> _U(48)
-        used[blocks] += 1
-        low[blocks] <<= _U(16)
+        top = low[blocks]
+        words[end[blocks]] = top >> _U(48)
+        end[blocks] += 1
+        low[blocks] = top << _U(16)
         size[blocks] <<= _U(16)
 
-    for step in range(ids.shape[1]):
+    for now in np.ascontiguousarray(ids.T):
         model.predict()
-        start, width = model.interval(ids[:, step])
+        start, width = model.interval(now)
         size >>= _U(_TOTAL_BITS)
-        low += start.astype(np.uint64) * size
-        size *= width.astype(np.uint64)
+        low += start.view(np.uint64) * size
+        size *= width.view(np.uint64)
         while len(ready := _settled(low, size)):
             put(ready)
-        model.learn(ids[:, step])
+        model.learn(now)
     for _ in range(4):
-        put(model.row)
+        put(np.arange(n))
+    used = end - first
     return out[np.arange(out.shape[1]) < used[:, None]], used
 
 
 def decompress(words: np.ndarray, used: np.ndarray, length: int, ranges: int) -> np.ndarray:
     """The blocks that :func:`compress` has coded."""
     model, n = _Model(len(used), ranges), len(used)
-    words = np.append(words, np.zeros(4, np.uint16)).astype(np.uint64)
+    words = np.append(words, np.zeros(4, np.uint16))
     at = np.cumsum(used) - used
     low, size, code = np.zeros(n, np.uint64), np.full(n, (1 << 64) - 1, np.uint64), np.zeros(n, np.uint64)
     for _ in range(4):
         code = (code << _U(16)) | words[at]
         at += 1
-    ids = np.zeros((n, length), np.int64)
+    ids = np.zeros((length, n), np.int64)
     for step in range(length):
         model.predict()
         size >>= _U(_TOTAL_BITS)
-        found = model.find(np.minimum((code - low) // size, _U(_TOTAL - 1)).astype(np.int64))
+        found = model.find(np.minimum((code - low) // size, _U(_TOTAL - 1)).view(np.int64))
         start, width = model.interval(found)
-        low += start.astype(np.uint64) * size
-        size *= width.astype(np.uint64)
+        low += start.view(np.uint64) * size
+        size *= width.view(np.uint64)
         while len(ready := _settled(low, size)):
-            code[ready] = (code[ready] << _U(16)) | words[np.minimum(at[ready], len(words) - 1)]
+            code[ready] = (code[ready] << _U(16)) | words.take(at[ready], mode="clip")
             at[ready] += 1
             low[ready] <<= _U(16)
             size[ready] <<= _U(16)
-        ids[:, step] = found
+        ids[step] = found
         model.learn(found)
-    return ids
+    return np.ascontiguousarray(ids.T)
 
 
 # Text is cut before white space. Pre-tokens never cross such a place unless the text
 # has white space of other kinds, and then it is encoded in one piece.
 _PIECE = re.compile(r"[ \n\t\r]*[^ \n\t\r]+|[ \n\t\r]+")
+_JOINS = re.compile(r"[ \n\t\r]+\S+")
 _OTHER_SPACE = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
@@ -175,7 +178,12 @@ class _Encoder:
     def __init__(self, content: str, remembered: int = 400_000):
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, list[int]] = {}
+        # Bytes of each token: a byte-level vocabulary writes every byte as one character.
+        vocabulary = self.tokenizer.get_vocab()
+        self.lengths = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        for token, i in vocabulary.items():
+            self.lengths[i] = len(token)
+        self.known: dict[str, bytes] = {}
         self.remembered = remembered
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -183,14 +191,29 @@ class _Encoder:
             self.known.clear()
         known = self.known
         pieces = [[text] if _OTHER_SPACE.search(text) else _PIECE.findall(text) for text in texts]
-        new = list({piece for text in pieces for piece in text if piece not in known})
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[piece] = found.ids
-        return [np.array([i for piece in text for i in known[piece]], np.int64) for text in pieces]
+        new = list(set(chain.from_iterable(pieces)).difference(known))
+        # Pieces that start with white space and end without it are encoded in a row, where each is a piece too.
+        # A row whose tokens do not end where its pieces end is encoded piece by piece.
+        joined = [piece for piece in new if _JOINS.fullmatch(piece)]
+        rows = [joined[at:at + 1000] for at in range(0, len(joined), 1000)]
+        texts_of_rows = ["".join(row) for row in rows]
+        for row, found in zip(rows, self.tokenizer.encode_batch_fast(texts_of_rows, add_special_tokens=False)):
+            ids = np.array(found.ids, np.int32)
+            token_ends, piece_ends = np.cumsum(self.lengths[ids]), np.cumsum([len(piece.encode()) for piece in row])
+            last = token_ends.searchsorted(piece_ends)
+            if last[-1] + 1 == len(ids) and (token_ends[last] == piece_ends).all():
+                ends = (4 * last + 4).tolist()
+                known.update(zip(row, map(ids.tobytes().__getitem__, map(slice, [0, *ends], ends))))
+        alone = [piece for piece in new if piece not in known]
+        for piece, found in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)):
+            known[piece] = np.array(found.ids, np.int32).tobytes()
+        return [np.frombuffer(b"".join(map(known.__getitem__, text)), np.int32) for text in pieces]
 
 
 @lru_cache(maxsize=1)
 def _encoder(content: str) -> _Encoder:
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return _Encoder(content)
 
 
@@ -217,7 +240,7 @@ def _write(content: str, end_id: int):
         docs, lists, held = [], [], 0
 
         def packed() -> pa.RecordBatch:
-            ids = np.concatenate(lists)
+            ids = np.concatenate(lists, dtype=np.int64)
             blocks = _blocks(ids)
             words, used = compress(blocks, ranges)
             row = (part, chunk, len(ids), ranges, np.array(docs, np.int64).tobytes(),

@@ -175,6 +175,24 @@ def test_damaged_token_block_is_found(spark, scratch_dir):
         T.read_token_files(spark, f"{scratch_dir}/bad").collect()
 
 
+def test_new_words_are_encoded_together():
+    import os
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = T._Encoder(file.read())
+    plain, given = encoder.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counting()
+    texts = [" ".join(f"w{i}é's" for i in range(5000)), "", " ", "a  b \n\n c\t", " x\u00a0", "\n y\u00a0\u2003 z", "\r\n end<|endoftext|> "]
+    found = encoder.encode(texts)
+    assert [ids.tolist() for ids in found] == [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
+    assert len(given) < 50
+
+
 def test_coder_restores_skewed_and_random_ids():
     draw = np.random.default_rng(0)
     ids = np.concatenate([np.zeros(500, np.int64), draw.integers(0, 50_257, 500), draw.zipf(1.3, 1000) % 50_257])
