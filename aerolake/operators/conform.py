Flights are shuffled once to be numbered and freed of repeats

Symptom: aircraft_rotation_links wrote 1006 MB of shuffle data for 0.06 GB of input.
Evidence: All flight columns were shuffled three times: to number flights, to join the counts of earlier flights on null-safe keys, and to group exact repeats.
Fix: The count of earlier flights now leads its day and carrier as a row of its own, so no join is needed. Repeats are found by comparing neighbours where the flights already are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 869 -> 674 s, shuffle 10.03 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.59 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 504 -> 503 MB; at 6 GB of input CPU 3570 -> 2878 s, shuffle 58.93 -> 21.06 GB, spill 0.00 -> 0.25 GB, read 3.79 -> 3.55 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 738 -> 1007 MB; with hot keys, at 1 GB of input CPU 857 -> 648 s, shuffle 9.89 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.59 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 504 -> 537 MB.

@@ -27,6 +27,9 @@ GOLD_FLIGHT_COLUMNS = [
 # What names a scheduled flight; a few flights share it.
 FLIGHT_KEY = ["year", "month", "day", "carrier_code", "flight_number", "origin_airport", "scheduled_departure"]
 
+# Flights are numbered by day and carrier; the parts of a flight's name that make up such a block.
+FLIGHT_BLOCK = ["year", "month", "day", "carrier_code"]
+
 
 def flight_order(bronze: DataFrame) -> list:
     """Total order of flights: date, carrier, number, origin, departure, then the rest."""
@@ -38,12 +41,11 @@ def flight_order(bronze: DataFrame) -> list:
 
 
 def number_flights(bronze: DataFrame, between: tuple[int, int] | None = None) -> DataFrame:
-    """Add the dense flight id; a block is one day, carrier and hundred of flight numbers.
+    """Add the dense flight id; a block is the flights of one carrier on one day.
 
     With ``between`` only flights with ids in that range are numbered and returned.
     """
-    blocks = {"year": F.col("year"), "month": F.col("month"), "day": F.col("day"),
-              "carrier": F.col("carrier_code"), "hundred": F.floor(F.col("flight_number") / 100)}
+    blocks = {c: F.col(c) for c in FLIGHT_BLOCK}
     return dense_id(bronze, flight_order(bronze), blocks, between=between)
 
 
@@ -67,8 +69,16 @@ def keep_flight_ids(delivered: DataFrame, given: DataFrame | None, last_id: int)
 
 
 def first_of_repeats(numbered: DataFrame) -> DataFrame:
-    """Numbered bronze flights without exact repeats, each under its smallest id."""
-    return numbered.groupBy(*[c for c in numbered.columns if c != "id"]).agg(F.min("id").alias("id"))
+    """Flights of :func:`number_flights` without exact repeats, each under its smallest id.
+
+    Repeats have consecutive ids, so a flight is compared with the one before it only.
+    Negative zeros equal zeros and are returned as such.
+    """
+    in_order = Window.partitionBy(*FLIGHT_BLOCK).orderBy("id")
+    same = [F.col(c).eqNullSafe(F.lag(c).over(in_order)) for c in numbered.columns if c != "id"]
+    repeat = reduce(and_, same, F.lag("id").over(in_order).isNotNull())
+    zeros = {c: F.when(F.col(c) == 0, 0.0).otherwise(F.col(c)) for c, kind in numbered.dtypes if kind == "double"}
+    return numbered.withColumn("_repeat", repeat).where("NOT _repeat").drop("_repeat").withColumns(zeros)
 
 
 def conform_flight(bronze: DataFrame, year: int = 2015, numbered: bool = True,

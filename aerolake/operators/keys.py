@@ -19,22 +19,26 @@ def dense_id(df: DataFrame, order_by: list[Column], blocks: dict[str, Column], n
     order, nulls last, and have few values next to the rows, since the running count
     over blocks is made in one task. Counting reads only the columns of the blocks.
 
+    A block that is made of columns of ``df``, under their own names, leaves its rows
+    together: grouping by those columns and others then needs no further shuffle.
+
     ``between`` asks for the rows with ids from the first to the second number only.
     Then no more than the blocks that hold such ids are sorted and numbered.
     """
-    named = df.withColumns({f"_{key}": value for key, value in blocks.items()})
-    keys = [f"_{key}" for key in blocks]
+    named, keys = df.withColumns(blocks), list(blocks)
     before = Window.orderBy(*[F.col(k).asc_nulls_last() for k in keys]).rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = (named.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-               .select(*[F.col(k).alias(f"{k}_of") for k in keys],
-                       F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")))
+    starts = (named.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))))
     if between:
-        offsets = offsets.where((F.col("_before") < between[1]) & (F.col("_before") + F.col("_n") >= between[0]))
-        asked = offsets.select(*[F.col(f"{k}_of").alias(f"{k}_asked") for k in keys])
+        starts = starts.where((F.col("_before") < between[1]) & (F.col("_before") + F.col("_n") >= between[0]))
+        asked = starts.select(*[F.col(k).alias(f"{k}_asked") for k in keys])
         named = named.join(asked, reduce(and_, [F.col(k).eqNullSafe(F.col(f"{k}_asked")) for k in keys]), "left_semi")
-    within = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
-    same_block = reduce(and_, [F.col(k).eqNullSafe(F.col(f"{k}_of")) for k in keys])
-    numbered = (named.withColumn("_within", within).join(offsets, same_block)
-                .select(*df.columns, (F.col("_before") + F.col("_within")).alias(name)))
+    # The count of earlier rows leads its block as a row of its own, and the rows count on from it.
+    # A join would shuffle and sort all rows once more: its null-safe keys are not those of the window.
+    block = (Window.partitionBy(*keys).orderBy(F.col("_before").asc_nulls_last(), *order_by)
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    numbered = (named.unionByName(starts.drop("_n"), allowMissingColumns=True)
+                .withColumn(name, F.sum(F.coalesce("_before", F.lit(1))).over(block))
+                .where("_before IS NULL").select(*df.columns, name))
     return numbered.where(F.col(name).between(*between)) if between else numbered

@@ -44,6 +44,30 @@ def legs(spark, data_root, tmp_path_factory):
     return spark.read.parquet(stored), Inputs(spark, source).carriers
 
 
+def test_numbered_flights_stay_together_for_folding_repeats(spark, legs):
+    flights, carriers = legs
+    some = flights.where("FLIGHT_NUMBER < 60")
+    nothing = F.lit(None)
+    undated = some.withColumns({"DAY": nothing.cast("int"), "FLIGHT_NUMBER": nothing.cast("int")})
+    nameless = some.withColumn("AIRLINE", nothing.cast("string"))
+    bronze = star.B.bronze_flights(flights.unionByName(undated).unionByName(nameless).unionByName(nameless), carriers)
+    numbered = K.number_flights(bronze)
+    rows = [tuple(r) for r in numbered.orderBy("id").collect()]
+    assert [r[-1] for r in rows] == list(range(1, bronze.count() + 1))
+    assert [r[:-1] for r in rows] == [tuple(r) for r in bronze.orderBy(*K.flight_order(bronze)).collect()]
+    smallest = {}
+    for r in rows:
+        smallest.setdefault(r[:-1], r[-1])
+    once = K.first_of_repeats(numbered)
+    # One shuffle for the flights and one for the counts of their blocks.
+    assert once._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert sorted((r.id, tuple(r)[:-1]) for r in once.collect()) == sorted((i, r) for r, i in smallest.items())
+    assert len(smallest) < len(rows)
+    signed = flights.withColumn("DEPARTURE_DELAY", F.lit(-0.0))
+    delays = K.first_of_repeats(K.number_flights(star.B.bronze_flights(signed, carriers))).select(F.col("departure_delay").cast("string"))
+    assert {r[0] for r in delays.distinct().collect()} == {"0.0"}
+
+
 def _ids(spark, warehouse):
     return {r.id: tuple(r) for r in star.delivered_flights(spark, warehouse).collect()}
 
