@@ -56,10 +56,12 @@ def keep_flight_ids(delivered: DataFrame, given: DataFrame | None, last_id: int)
     id. Flights that it lacks take the ids after ``last_id``, without gaps, in flight order.
     Returns the flights with ``nth`` and ``id``.
     """
-    nth = F.row_number().over(Window.partitionBy(*FLIGHT_KEY).orderBy(*flight_order(delivered)))
-    flights = delivered.withColumn("nth", nth)
+    same_key = Window.partitionBy(*FLIGHT_KEY)
     if given is None:
-        return number_flights(flights).withColumn("id", F.col("id") + last_id)
+        # Ids follow the flight order, and numbered flights are already together by day and carrier.
+        return number_flights(delivered).select(
+            *delivered.columns, F.row_number().over(same_key.orderBy("id")).alias("nth"), (F.col("id") + last_id).alias("id"))
+    flights = delivered.withColumn("nth", F.row_number().over(same_key.orderBy(*flight_order(delivered))))
     key = [*FLIGHT_KEY, "nth"]
     before = given.select(F.col("id"), *[F.col(c).alias(f"_{c}") for c in key])
     same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key])

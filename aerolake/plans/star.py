@@ -13,6 +13,7 @@ from aerolake.operators import weather as W
 from aerolake.plans.common import Inputs, warehouse_for
 from aerolake.sources import catalog
 from aerolake.sources.warehouse import Warehouse
+from aerolake.streaming.landing import path_exists
 
 GOLD_TABLES = ["dim_airport", "dim_flight", "dim_date", "dim_passenger", "dim_payment",
                "dim_ticket", "dim_weather", "fact_booking"]
@@ -98,20 +99,30 @@ def add_flight_delivery(spark: SparkSession, warehouse: str, flight_legs: DataFr
     delivered = B.bronze_flights(flight_legs, carriers, seed)
     months = {f"{r.year:04d}-{r.month:02d}": (F.col("year") == r.year) & (F.col("month") == r.month)
               for r in delivered.select("year", "month").distinct().collect()}
-    ids = wh.read_parts("keys", "flight")
-    last_id = ids.agg(F.max("id")).first()[0] if ids else 0
+    last_id = _last_flight_id(wh)
     given = wh.read_parts("keys", "flight", only=list(months))
     wh.write(K.keep_flight_ids(delivered, given, last_id), "silver", "flight_delivery")
     numbered = wh.read("silver", "flight_delivery")
     for month, of_month in months.items():
-        now = numbered.where(of_month).select(*K.FLIGHT_KEY, "nth", "id")
+        ids = numbered.where(of_month).select(*K.FLIGHT_KEY, "nth", "id")
         before = wh.read_parts("keys", "flight", only=[month])
         # Ids of flights that a new delivery leaves out stay taken.
-        wh.write(now.unionByName(before).distinct() if before else now, "keys", f"flight/{month}")
+        ids = ids.unionByName(before).distinct() if before else ids
+        wh.write(ids, "keys", f"flight/{month}", sources=ids.agg(F.max("id").alias("id")))
     for month, of_month in months.items():
         wh.write(K.conform_flight(numbered.where(of_month), numbered=False), "gold", f"flight_by_month/{month}")
 
 
+def _last_flight_id(wh: Warehouse) -> int:
+    """The largest flight id ever given, from the one that is noted beside the ids of each month.
+
+    Of a month that was stored without such a note, all ids are read.
+    """
+    months = [wh.current("keys", f"flight/{month}") for month in wh.parts("keys", "flight")]
+    noted = [wh.sources_path(ids) if path_exists(wh.spark, wh.sources_path(ids)) else ids for ids in months]
+    return wh.spark.read.schema("id bigint").parquet(*noted).agg(F.max("id")).first()[0] if noted else 0
+
+
 def delivered_flights(spark: SparkSession, warehouse: str) -> DataFrame:
     """The gold flights of all deliveries so far."""
     flights = Warehouse(spark, warehouse).read_parts("gold", "flight_by_month")

@@ -98,3 +98,22 @@ def test_later_deliveries_change_no_id(spark, legs, scratch_dir):
     star.add_flight_delivery(spark, scratch_dir, flights.where("MONTH = 2"), carriers)
     last = _ids(spark, scratch_dir)
     assert {i: last[i] for i in second} == second and len(last) == flights.count()
+
+
+def test_next_ids_follow_from_the_last_one_noted_for_each_month(spark, legs, scratch_dir):
+    flights, carriers = legs
+    wh = star.Warehouse(spark, scratch_dir)
+    star.add_flight_delivery(spark, scratch_dir, flights.where("MONTH = 1"), carriers)
+    last = flights.where("MONTH = 1").count()
+    noted = spark.read.parquet(wh.sources_path(wh.current("keys", "flight/2015-01")))
+    assert [tuple(r) for r in noted.collect()] == [(last,)]
+    # Ids that were stored without a note count as well.
+    wh.write(wh.read("keys", "flight/2015-01"), "keys", "flight/2015-01")
+    star.add_flight_delivery(spark, scratch_dir, flights.where("MONTH = 2"), carriers)
+    assert set(_ids(spark, scratch_dir)) == set(range(1, flights.where("MONTH <= 2").count() + 1))
+
+
+def test_first_delivery_is_shuffled_once(spark, legs):
+    flights, carriers = legs
+    ids = K.keep_flight_ids(star.B.bronze_flights(flights, carriers), None, 0)
+    assert ids._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
